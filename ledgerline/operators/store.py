@@ -130,6 +130,13 @@ def integer_increments(mutations: DataFrame) -> DataFrame:
                            & F.col("value").try_cast("bigint").isNotNull())
 
 
+def stored_counters(cells: DataFrame, family: str = "counter", qualifier: str = "total") -> DataFrame:
+    """Stored counter totals ``(key, total)``; a stored value that is not an integer counts as 0."""
+    sel = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    return latest_cells(cells.where(sel)).select(
+        F.col("row_key").alias("key"), F.coalesce(as_long(F.col("value")), F.lit(0).cast("bigint")).alias("total"))
+
+
 def increment_counters(cells: DataFrame, mutations: DataFrame, family: str = "counter",
                        qualifier: str = "total") -> DataFrame:
     """Stored totals plus every integer increment; a new key starts at zero.
@@ -138,9 +145,7 @@ def increment_counters(cells: DataFrame, mutations: DataFrame, family: str = "co
     combines map-side: a hot counter shuffles one partial sum per task.
     """
     sel = (F.col("family") == family) & (F.col("qualifier") == qualifier)
-    stored = latest_cells(cells.where(sel)).select(
-        F.col("row_key").alias("key"),
-        F.coalesce(as_long(F.col("value")), F.lit(0).cast("bigint")).cast("decimal(38,0)").alias("d"))
+    stored = stored_counters(cells, family, qualifier).select("key", F.col("total").cast("decimal(38,0)").alias("d"))
     incs = integer_increments(mutations.where(sel)).select(
         F.col("row_key").alias("key"), F.col("value").try_cast("bigint").cast("decimal(38,0)").alias("d"))
     return (stored.unionByName(incs).groupBy("key")
