@@ -33,6 +33,29 @@ def envelope_parts(msg_value: Column) -> Column:
     return split_trimmed(msg_value, ENVELOPE_DELIMITER)
 
 
+def field_count(msg_value: Column) -> Column:
+    """Number of fields once trailing delimiters are removed, counted by a scan.
+
+    Counts the delimiters that are followed by something other than delimiters up to
+    the end, plus one; no copy of the value is made.
+    """
+    d = ENVELOPE_DELIMITER
+    return F.regexp_count(msg_value, F.lit(f"{d}(?!{d}*$)")) + 1
+
+
+def envelope_field(msg_value: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a message value, scanning only up to that field.
+
+    Filters on a field are pushed below the projections and inlined wherever the field is
+    referenced; a prefix scan keeps that cheap where a split (or a trim) of a
+    multi-kilobyte value would copy it every time.  Trailing delimiters only follow the
+    last field, so earlier fields need no trim.
+    """
+    if index == len(ENVELOPE_FIELDS) - 1:
+        return F.substring_index(F.rtrim(msg_value, F.lit(ENVELOPE_DELIMITER)), ENVELOPE_DELIMITER, -1)
+    return F.substring_index(F.substring_index(msg_value, ENVELOPE_DELIMITER, index + 1), ENVELOPE_DELIMITER, -1)
+
+
 def payload_marker(payload_raw: Column) -> Column:
     return F.substring(payload_raw, 1, MARKER_LENGTH)
 

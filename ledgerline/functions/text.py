@@ -17,8 +17,12 @@ def split_trimmed(col: Column, delimiter: str) -> Column:
     This is the field rule of Java's ``String.split``: trailing empty fields vanish,
     leading and inner empty fields stay.  An empty text gives one empty field.
     """
-    d = re.escape(delimiter)
-    return F.split(F.regexp_replace(col, f"(?:{d})+$", ""), d, -1)
+    if len(delimiter) == 1:
+        # one character: a plain right-trim, no regular expression over the whole text
+        trimmed = F.rtrim(col, F.lit(delimiter))
+    else:
+        trimmed = F.regexp_replace(col, f"(?:{re.escape(delimiter)})+$", "")
+    return F.split(trimmed, re.escape(delimiter), -1)
 
 
 def as_long(col: Column) -> Column:

@@ -14,16 +14,20 @@ def parse_leading_datetime(text: Column, zone: str = "UTC") -> Column:
     """The instant named by the leading date-time of ``text`` read in ``zone``.
 
     Null when the text does not start with a date-time or names an impossible one
-    (February 30th, hour 25, second 60).  Built on ``try_make_timestamp`` so the result
-    does not depend on the session time zone.
+    (February 30th, hour 25, second 60).  One regular-expression match extracts the
+    date-time, a split yields its six numbers, and ``try_make_timestamp`` builds the
+    instant in ``zone``, so the result does not depend on the session time zone.
     """
+    m = F.regexp_extract(text, LEADING_DATETIME, 0)
+    p = F.split(m, "[- :]", 6)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, LEADING_DATETIME, i).try_cast("int")
+        return F.get(p, i).try_cast("int")
 
-    sec = part(6)
-    ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
+    sec = part(5)
+    ts = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4),
                               sec.cast("decimal(16,6)"), F.lit(zone))
-    return F.when(text.rlike(LEADING_DATETIME) & (sec < 60), ts)
+    return F.when((m != "") & (sec < 60), ts)
 
 
 def epoch_seconds(ts: Column) -> Column:

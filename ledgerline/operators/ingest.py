@@ -21,8 +21,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payload import (ENVELOPE_FIELDS, decoded_payload, envelope_parts, payload_body,
-                                 payload_marker, v_account_number)
+from ..functions.payload import (ENVELOPE_DELIMITER, ENVELOPE_FIELDS, decoded_payload, envelope_field,
+                                 field_count, payload_body, payload_marker, v_account_number)
 from ..functions.timefmt import epoch_seconds, parse_leading_datetime
 
 # Message kinds and the queue-name prefix that announces each, tested on the raw value.
@@ -63,23 +63,31 @@ def filter_events(raw: DataFrame, kinds: Iterable[str] = ("login",),
 
 
 def split_envelopes(raw: DataFrame) -> DataFrame:
-    """Add ``_parts``, ``n_fields`` and ``reject_reason`` (null for a valid envelope).
+    """Add ``n_fields`` and ``reject_reason`` (null for a valid envelope).
 
-    Trailing U+0010 characters are removed before splitting, so an empty payload counts
-    as a missing 12th field.  A valid envelope has exactly 12 fields and a payload of at
-    least 6 characters (the marker).
+    Trailing U+0010 characters do not count, so an empty payload counts as a missing
+    12th field.  A valid envelope has exactly 12 fields and a payload of at least 6
+    characters (the marker).
     """
-    parts = envelope_parts(F.col("msg_value"))
-    n = F.size(F.col("_parts"))
+    n = field_count(F.col("msg_value"))
+    payload = envelope_field(F.col("msg_value"), len(ENVELOPE_FIELDS) - 1)
     reason = (F.when(n != len(ENVELOPE_FIELDS), F.lit("field_count"))
-              .when(F.length(F.get(F.col("_parts"), len(ENVELOPE_FIELDS) - 1)) < 6, F.lit("short_payload")))
-    return (raw.withColumn("_parts", parts)
-            .withColumn("n_fields", n.cast("int"))
+              .when(F.length(payload) < 6, F.lit("short_payload")))
+    return (raw.withColumn("n_fields", n.cast("int"))
             .withColumn("reject_reason", reason))
 
 
+# Fields that filters test are read with prefix scans; the rest come from one split.
+_SCANNED_FIELDS = {"time_published", "payload_raw"}
+
+
 def envelope_columns() -> list[Column]:
-    return [F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(ENVELOPE_FIELDS)]
+    parts = F.split(F.col("msg_value"), ENVELOPE_DELIMITER, -1)
+    cols = []
+    for i, name in enumerate(ENVELOPE_FIELDS):
+        value = envelope_field(F.col("msg_value"), i) if name in _SCANNED_FIELDS else F.get(parts, i)
+        cols.append(value.alias(name))
+    return cols
 
 
 def parse_envelopes(raw: DataFrame) -> DataFrame:

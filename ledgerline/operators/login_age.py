@@ -61,22 +61,23 @@ def chunk_length(period_s: int, min_chunk_s: int = 86_400) -> int:
 def trailing_sums(totals: DataFrame, period_s: int, chunk_s: int | None = None) -> DataFrame:
     """Add ``trailing_time`` and ``trailing_num``: sums over ``[bucket_s - period, bucket_s]``.
 
-    ``totals`` has one row per ``bucket_s``.  Rows are copied into the following chunk when
-    they lie within ``period`` of its start, so each chunk holds every row its frames
-    need; the copies are removed after the window.
+    ``totals`` has one row per ``bucket_s``.  Each row is placed in its own chunk and, when
+    it lies within ``period`` of the next chunk's start, also copied into that chunk (one
+    ``explode``, so the input is read once); every chunk then holds all rows its frames
+    need, the range window runs per chunk, and the copies are dropped afterwards.
     """
     c = chunk_length(period_s) if chunk_s is None else int(chunk_s)
     if c < period_s:
         raise ValueError("chunk length must be at least the period")
     chunk = F.floor(F.col("bucket_s") / F.lit(c)).cast("bigint")
-    base = totals.withColumn("_chunk", chunk).withColumn("_copy", F.lit(False))
-    next_start = (F.col("_chunk") + 1) * F.lit(c)
-    copies = (base.where(F.col("bucket_s") >= next_start - F.lit(period_s))
-              .withColumn("_chunk", F.col("_chunk") + 1)
-              .withColumn("_copy", F.lit(True)))
+    own = F.struct(chunk.alias("c"), F.lit(False).alias("copy"))
+    nxt = F.struct((chunk + 1).alias("c"), F.lit(True).alias("copy"))
+    near_next = F.col("bucket_s") >= (chunk + 1) * F.lit(c) - F.lit(period_s)
+    placed = (totals.withColumn("_p", F.explode(F.when(near_next, F.array(own, nxt)).otherwise(F.array(own))))
+              .withColumn("_chunk", F.col("_p.c")).withColumn("_copy", F.col("_p.copy")).drop("_p"))
     w = (Window.partitionBy("_chunk").orderBy("bucket_s")
          .rangeBetween(-int(period_s), 0))
-    return (base.unionByName(copies)
+    return (placed
             .withColumn("trailing_time", F.sum("all_time").over(w).cast("bigint"))
             .withColumn("trailing_num", F.sum("all_num").over(w).cast("bigint"))
             .where(~F.col("_copy"))
@@ -124,15 +125,23 @@ def login_age_monitor(raw: DataFrame, cells: DataFrame, interval_s: int = DEFAUL
     Where a bucket has both, the fresh totals win.  One row per fresh bucket with
     ``all_num > 0``.
     """
-    fresh = bucket_totals(login_age_full(raw, interval_s, zone)).withColumn("_fresh", F.lit(True))
+    fresh = bucket_totals(login_age_full(raw, interval_s, zone))
     return monitor_from_totals(fresh, stored_totals(cells), period_s)
 
 
 def monitor_from_totals(fresh: DataFrame, stored: DataFrame, period_s: int) -> DataFrame:
-    fresh = fresh.select("bucket_s", "all_time", "all_num", F.lit(True).alias("_fresh"))
-    older = (stored.join(fresh.select("bucket_s"), "bucket_s", "left_anti")
-             .select("bucket_s", "all_time", "all_num", F.lit(False).alias("_fresh")))
-    return (trailing_mean(fresh.unionByName(older), period_s)
+    """Trailing means of the fresh buckets over fresh and stored totals; fresh totals win.
+
+    Fresh and stored totals are unioned with a priority and reduced per bucket in one
+    aggregation, so the fresh side (the expensive parse of the raw topic) is computed once.
+    """
+    both = (fresh.select("bucket_s", "all_time", "all_num", F.lit(1).alias("_prio"))
+            .unionByName(stored.select("bucket_s", "all_time", "all_num", F.lit(0).alias("_prio"))))
+    merged = (both.groupBy("bucket_s")
+              .agg(F.max_by(F.struct("all_time", "all_num", "_prio"), "_prio").alias("_t"))
+              .select("bucket_s", F.col("_t.all_time").alias("all_time"), F.col("_t.all_num").alias("all_num"),
+                      (F.col("_t._prio") == 1).alias("_fresh")))
+    return (trailing_mean(merged, period_s)
             .where(F.col("_fresh"))
             .select("bucket_s", "all_time", "all_num", "trailing_time", "trailing_num",
                     "avg_time"))
