@@ -13,7 +13,8 @@ parts AS (
 ),
 envelopes AS (
     SELECT msg_key, msg_value, topic, kafka_partition, kafka_offset, arrival_ts, cluster,
-           f[3] AS message_name, f[4] AS message_id, f[7] AS time_published, f[12] AS payload_raw
+           f[3] AS message_name, f[4] AS message_id, f[5] AS message_type, f[7] AS time_published,
+           f[8] AS time_consumed, f[12] AS payload_raw
     FROM parts WHERE len(f) = 12 AND length(f[12]) >= 6
 ),
 decoded AS (
