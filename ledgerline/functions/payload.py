@@ -34,13 +34,14 @@ def envelope_parts(msg_value: Column) -> Column:
 
 
 def field_count(msg_value: Column) -> Column:
-    """Number of fields once trailing delimiters are removed, counted by a scan.
+    """Number of fields once trailing delimiters are removed.
 
-    Counts the delimiters that are followed by something other than delimiters up to
-    the end, plus one; no copy of the value is made.
+    The delimiter is one byte in UTF-8, so the number of non-trailing delimiters is the
+    byte length of the right-trimmed value minus that of the value with every delimiter
+    removed; no regular expression walks the (possibly multi-kilobyte) value.
     """
-    d = ENVELOPE_DELIMITER
-    return F.regexp_count(msg_value, F.lit(f"{d}(?!{d}*$)")) + 1
+    d = F.lit(ENVELOPE_DELIMITER)
+    return F.octet_length(F.rtrim(msg_value, d)) - F.octet_length(F.replace(msg_value, d, F.lit(""))) + 1
 
 
 def envelope_field(msg_value: Column, index: int) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import (ENVELOPE_DELIMITER, ENVELOPE_FIELDS, decoded_payload, envelope_field,
                                  field_count, payload_body, payload_marker, v_account_number)
+from ..functions.once import with_columns_once
 from ..functions.timefmt import epoch_seconds, parse_leading_datetime
 
 # Message kinds and the queue-name prefix that announces each, tested on the raw value.
@@ -113,9 +114,8 @@ def with_payload(env: DataFrame) -> DataFrame:
     """
     marker = payload_marker(F.col("payload_raw"))
     body = payload_body(F.col("payload_raw"))
-    return (env.withColumn("marker", marker)
-            .withColumn("_body", body)
-            .withColumn("payload_v", decoded_payload(F.col("marker"), F.col("_body")))
+    env = env.withColumn("marker", marker).withColumn("_body", body)
+    return (with_columns_once(env, {"payload_v": decoded_payload(F.col("marker"), F.col("_body"))})
             .withColumn("payload_json", F.when(F.col("payload_v").isNotNull(), F.col("_body")))
             .withColumn("payload_text", F.when(F.col("payload_v").isNull(), F.col("_body")))
             .drop("_body"))
@@ -130,7 +130,7 @@ def decode_payloads(env: DataFrame) -> DataFrame:
 def with_event_time(env: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add ``published_ts`` (the instant) and ``published_s`` (its epoch seconds)."""
     ts = parse_leading_datetime(F.col("time_published"), zone)
-    return (env.withColumn("published_ts", ts)
+    return (with_columns_once(env, {"published_ts": ts})
             .withColumn("published_s", epoch_seconds(F.col("published_ts"))))
 
 
