@@ -116,34 +116,43 @@ def backfill(snap: DataFrame, start_layer: str = "snowball", start_date=None,
     Per id, the cumulative rows keep the values of the id's first appearance, and each
     later date on which the id occurs ``c`` times multiplies those rows by ``c`` - which is
     what the full outer join does to duplicate ids.  The multiplier is a running product
-    per id, so the work is a few shuffles keyed by id regardless of the number of dates.
+    over the id's appearances, and each appearance covers the dates up to the id's next
+    appearance.
+
+    The rows are shuffled once, by id; every later aggregation, window and join is keyed
+    by id (or by id and date) and reuses that partitioning.
 
     Returns ``(snapshot_date, id, value)`` with one row per row of every cumulative.
     """
     steps = date_steps(snap, layer)
+    n_steps = F.lit(steps.agg(F.max("step")).first()[0] or 0)
     start = snap.where(F.col("layer") == start_layer)
     if start_date is not None:
         start = start.where(F.col("snapshot_date") == F.lit(start_date))
     rows = (start.select("id", "value", F.lit(0).alias("step"))
             .unionByName(snap.where(F.col("layer") == layer)
                          .join(F.broadcast(steps), "snapshot_date")
-                         .select("id", "value", "step")))
-    counts = rows.groupBy("id", "step").agg(F.count(F.lit(1)).alias("c"))
-    first = counts.groupBy("id").agg(F.min("step").alias("first_step"))
-    # every (id, step) from the id's first step to the last date
-    grid = (first.join(F.broadcast(steps.select("step", "snapshot_date")),
-                       F.col("step") >= F.col("first_step"))
-            .join(counts, ["id", "step"], "left"))
-    factor = F.when(F.col("step") == F.col("first_step"), F.lit(1)).otherwise(
-        F.greatest(F.coalesce(F.col("c"), F.lit(1)), F.lit(1)))
-    running = Window.partitionBy("id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    grid = grid.withColumn("m", F.product(factor).over(running).cast("bigint"))
-    first_values = (rows.join(first, "id")
+                         .select("id", "value", "step"))
+            .repartition("id"))
+    by_id = Window.partitionBy("id").orderBy("step")
+    appearances = (rows.groupBy("id", "step").agg(F.count(F.lit(1)).alias("c"))
+                   .withColumn("first_step", F.min("step").over(Window.partitionBy("id")))
+                   .withColumn("factor", F.when(F.col("step") == F.col("first_step"), F.lit(1)).otherwise(F.col("c")))
+                   .withColumn("m", F.product("factor").over(by_id.rowsBetween(Window.unboundedPreceding, 0))
+                               .cast("bigint"))
+                   .withColumn("until", F.coalesce(F.lead("step").over(by_id) - 1, n_steps)))
+    # each appearance stands for the dates from itself to the id's next appearance
+    lo = F.greatest(F.col("step"), F.lit(1))
+    span = F.when(F.col("until") >= lo, F.sequence(lo, F.col("until"))).otherwise(F.array().cast("array<int>"))
+    covered = appearances.select("id", "m", F.explode(span).alias("step"))
+    first_values = (rows.withColumn("first_step", F.min("step").over(Window.partitionBy("id")))
                     .where(F.col("step") == F.col("first_step"))
                     .select("id", "value"))
-    return (grid.select("snapshot_date", "id", "m")
-            .join(first_values, "id")
-            .select("snapshot_date", "id", "value", F.explode(F.array_repeat(F.lit(1), F.col("m").cast("int"))).alias("_r"))
+    dates = F.broadcast(steps.select("step", "snapshot_date"))
+    return (covered.join(first_values, "id")
+            .join(dates, "step")
+            .select("snapshot_date", "id", "value",
+                    F.explode(F.array_repeat(F.lit(1), F.col("m").cast("int"))).alias("_r"))
             .drop("_r"))
 
 

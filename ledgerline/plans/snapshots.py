@@ -180,12 +180,19 @@ def audit_snapshot(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DA
     return _audit(spark, base_dir, day, prefer)
 
 
-def audit_all_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row of audit counts per step of the backfilled cumulative history."""
+def audit_all_dates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row of audit counts per step of the backfilled cumulative history.
+
+    The backfill (one row per id per date) is used twice - as each date's result and,
+    shifted by one date, as the next date's input - so it is written once to the run
+    folder and read back rather than computed twice.
+    """
+    out = out_dir or new_run_dir(spark, "audit_all_dates")
     lines = _lines(spark, base_dir)
     snap = sn.read_snapshot(lines)
     start = start_date(spark, lines)
-    new = sn.backfill(snap, "snowball", start)
+    sn.backfill(snap, "snowball", start).write.mode("errorifexists").parquet(f"{out}/backfill")
+    new = spark.read.parquet(f"{out}/backfill")
     steps = sn.date_steps(snap, "daily")
     nxt = steps.select(F.col("snapshot_date").alias("prev_date"), (F.col("step") + 1).alias("step")).join(
         steps, "step")

@@ -138,3 +138,15 @@ def test_word_count_rules(spark):
                                  "text string")
     got = {r.word: r.n for r in counts.word_count(docs).collect()}
     assert got == {"a": 3, "b": 1, "c": 1, "d": 2, "e": 1, "": 3, "x": 1, "y": 1, "t\tu\nv": 1}
+
+
+def test_minus_is_anti_join_keeping_left_duplicates(spark):
+    left = pairs(spark, [("a", "1"), ("a", "2"), ("b", "1"), ("b", "2"), ("c", "1")])
+    right = pairs(spark, [("b", "9")])
+    row = audits.diff_keys(left, right).first()
+    assert (row.left_only, row.right_only) == (3, 0)
+
+
+def test_folder_pattern(spark):
+    assert sn.folder_for("/base", dt.date(2024, 1, 5)) == "/base/2024-01-05/00"
+    assert sn.folder_for("/base", "2024-01-05", "%Y/%m/%d") == "/base/2024/01/05/00"
