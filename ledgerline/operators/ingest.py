@@ -4,7 +4,7 @@ The stages run as one projection pipeline over the raw records, in this order:
 
 1. :func:`filter_events`      - keep the interesting kinds by a prefix of the raw text,
                                 before anything is parsed (the cheap test runs first).
-2. :func:`split_envelopes`    - split the 12 envelope fields and judge validity; invalid
+2. :func:`split_envelopes`    - split the 12 envelope fields and check validity; invalid
                                 rows are routed to a rejects output with a reason.
 3. :func:`decode_payloads`    - known marker plus a JSON object body becomes a VARIANT,
                                 anything else keeps its text without the marker.
@@ -122,7 +122,7 @@ def with_payload(env: DataFrame) -> DataFrame:
 
 
 def decode_payloads(env: DataFrame) -> DataFrame:
-    """Contract view of :func:`with_payload` on parsed envelopes."""
+    """Decoded payloads of parsed envelopes, one row per envelope."""
     return with_payload(env).select("message_id", "message_name", "marker", "payload_json",
                                     "payload_text", *POSITION_COLUMNS)
 

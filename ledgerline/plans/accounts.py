@@ -58,7 +58,9 @@ def signup_login_matcher(spark: SparkSession, base_dir: str, out_dir: str | None
     are dropped.  Returns the matches as written.
     """
     out = out_dir or new_run_dir(spark, "signup_login_matcher")
-    latest = _latest(spark, base_dir)
+    # one row per (bucket, account, kind): written once, read by both outputs below
+    _latest(spark, base_dir).write.mode("errorifexists").parquet(f"{out}/latest")
+    latest = spark.read.parquet(f"{out}/latest")
     pending = _pending(spark, base_dir)
     ac.signup_login_matcher(latest, pending).write.mode("errorifexists").parquet(f"{out}/matches")
     matches = spark.read.parquet(f"{out}/matches")
