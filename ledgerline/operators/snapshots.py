@@ -157,24 +157,29 @@ def backfill(snap: DataFrame, start_layer: str = "snowball", start_date=None,
 
 
 def churn_by_date(snap: DataFrame, layer: str = "daily") -> DataFrame:
-    """Per date after the first: ids added, dropped, changed and unchanged since the previous date."""
+    """Per date after the first: ids added, dropped, changed and unchanged since the previous date.
+
+    Value sets are compared exactly without collecting them: distinct (date, id, value)
+    rows are outer-joined with the previous date's, and per (date, id) the values found on
+    only one side are counted - an id changed when any value is one-sided.
+    """
     steps = date_steps(snap, layer)
-    sets = (snap.where(F.col("layer") == layer)
+    vals = (snap.where(F.col("layer") == layer)
             .join(F.broadcast(steps), "snapshot_date")
-            .groupBy("step", "id")
-            .agg(F.array_sort(F.collect_set("value")).alias("vals")))
-    prev = sets.select((F.col("step") + 1).alias("step"), "id", F.col("vals").alias("prev_vals"))
-    n_steps = steps.agg(F.max("step").alias("n"))
-    j = (sets.join(prev, ["step", "id"], "full_outer")
-         .join(F.broadcast(n_steps), F.col("step") <= F.col("n"))
-         .where(F.col("step") >= 2))
-    out = j.groupBy("step").agg(
-        F.count(F.when(F.col("prev_vals").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("vals").isNull(), 1)).alias("dropped"),
-        F.count(F.when(F.col("vals").isNotNull() & F.col("prev_vals").isNotNull()
-                       & (F.col("vals") != F.col("prev_vals")), 1)).alias("changed"),
-        F.count(F.when(F.col("vals").isNotNull() & F.col("prev_vals").isNotNull()
-                       & (F.col("vals") == F.col("prev_vals")), 1)).alias("unchanged"))
+            .select("step", "id", "value").distinct())
+    prev = vals.select((F.col("step") + 1).alias("step"), "id", "value", F.lit(True).alias("_p"))
+    cur = vals.withColumn("_c", F.lit(True))
+    per_id = (cur.join(prev, ["step", "id", "value"], "full_outer")
+              .join(F.broadcast(steps.where(F.col("step") >= 2).select("step")), "step")
+              .groupBy("step", "id")
+              .agg(F.max(F.col("_c").isNotNull()).alias("in_cur"), F.max(F.col("_p").isNotNull()).alias("in_prev"),
+                   F.max(F.col("_c").isNull() | F.col("_p").isNull()).alias("one_sided")))
+    both = F.col("in_cur") & F.col("in_prev")
+    out = per_id.groupBy("step").agg(
+        F.count(F.when(F.col("in_cur") & ~F.col("in_prev"), 1)).alias("added"),
+        F.count(F.when(F.col("in_prev") & ~F.col("in_cur"), 1)).alias("dropped"),
+        F.count(F.when(both & F.col("one_sided"), 1)).alias("changed"),
+        F.count(F.when(both & ~F.col("one_sided"), 1)).alias("unchanged"))
     named = steps.select("step", "snapshot_date").join(
         steps.select((F.col("step") + 1).alias("step"), F.col("snapshot_date").alias("prev_date")), "step")
     return out.join(F.broadcast(named), "step").select(
