@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import INTEGER_PATTERN, split_trimmed
+from .text import INTEGER_PATTERN
 
 # Field separator of the envelope.
 ENVELOPE_DELIMITER = "\u0010"
@@ -29,10 +29,6 @@ JSON_MARKERS = ["U30300", "U80000"]
 MARKER_LENGTH = 6
 
 
-def envelope_parts(msg_value: Column) -> Column:
-    return split_trimmed(msg_value, ENVELOPE_DELIMITER)
-
-
 def field_count(msg_value: Column) -> Column:
     """Number of fields once trailing delimiters are removed.
 

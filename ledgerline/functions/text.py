@@ -30,10 +30,6 @@ def as_long(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_PATTERN), col.try_cast("bigint"))
 
 
-def as_long_or_zero(col: Column) -> Column:
-    return F.coalesce(as_long(col), F.lit(0).cast("bigint"))
-
-
 def as_account_id(col: Column) -> Column:
     """Read integer text as an account number, ``decimal(20,0)``."""
     return F.when(col.rlike(INTEGER_PATTERN), col.try_cast("decimal(20,0)"))

@@ -10,7 +10,6 @@ are never silently de-duplicated.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -206,7 +205,3 @@ def folder_for(base: str, date, pattern: str = "%Y-%m-%d") -> str:
     if isinstance(date, str):
         date = dt.date.fromisoformat(date)
     return f"{base.rstrip('/')}/{date.strftime(pattern)}/00"
-
-
-def steps_columns() -> Sequence[str]:
-    return ("snapshot_date", "step")
