@@ -27,6 +27,7 @@ from ..operators import store as st
 from ..functions.timefmt import bucket_start
 from ..session import new_run_dir
 from ..sources.tables import read_table, stream_table
+from . import signup_state
 from .runner import newest_per_key, read_epochs, run_until_caught_up, write_epoch
 
 LATENESS = "24 hours"
@@ -263,48 +264,34 @@ def stream_delivery_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- signup-login matching
 
-LATEST_DDL = ("bucket_s bigint, account_id decimal(20,0), kind string, time_s bigint, "
-              "arrival struct<arrival_ts:timestamp,cluster:string,topic:string,kafka_partition:int,"
-              "kafka_offset:bigint>")
-MATCH_DDL = "account_id decimal(20,0), bucket_s bigint, created_s bigint, login_s bigint"
-PENDING_DDL = "account_id decimal(20,0), created_s bigint, set_bucket_s bigint"
+EMITTED_DDL = ("record string, account_id decimal(20,0), bucket_s bigint, created_s bigint, login_s bigint, "
+               "settled boolean")
 
 
-def signup_login_writer(stream: DataFrame, pending: DataFrame, out: str, interval_s: int = 2):
-    """Per micro-batch: store the batch's last signup/login per (bucket, account, kind), then
-    re-settle the accounts it touched from their whole stored history, in bucket order.
-
-    An account's result therefore never depends on arrival order or trigger boundaries;
-    the newest epoch that touched an account holds its matches and its pending signup.
-    """
-    events = ac.account_events(stream)
-    spark = stream.sparkSession
+def signup_login_writer(stream: DataFrame, pending: DataFrame, out: str, interval_s: int = 2,
+                        lateness: str = LATENESS):
+    """Per-account matching state in the state store; every emission is kept per micro-batch."""
+    emitted = signup_state.matcher_stream(stream, pending, interval_s, lateness)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.where(F.col("published_s").isNotNull())
-                .withColumn("bucket_s", bucket_start(F.col("published_s"), interval_s))
-                .groupBy("bucket_s", "account_id", "kind")
-                .agg(F.max_by(F.struct("event_time_s", F.struct(*ac.ARRIVAL_ORDER).alias("arrival")),
-                              F.struct(*ac.ARRIVAL_ORDER)).alias("_l"))
-                .select("bucket_s", "account_id", "kind", F.col("_l.event_time_s").alias("time_s"),
-                        F.col("_l.arrival").alias("arrival")))
-        write_epoch(part, f"{out}/latest", batch_id)
-        touched = spark.read.parquet(f"{out}/latest/epoch={int(batch_id)}").select("account_id").distinct()
-        history = (read_epochs(spark, f"{out}/latest", LATEST_DDL)
-                   .join(touched, "account_id", "left_semi")
-                   .groupBy("bucket_s", "account_id", "kind")
-                   .agg(F.max_by("time_s", "arrival").alias("time_s")))
-        mine = pending.join(touched, "account_id", "left_semi")
-        write_epoch(ac.signup_login_matcher(history, mine), f"{out}/matches", batch_id)
-        write_epoch(ac.pending_signups_after(history, mine), f"{out}/pending", batch_id)
-        write_epoch(touched, f"{out}/touched", batch_id)
-    return events.writeStream.foreachBatch(sink)
-
-
-def _settled(spark: SparkSession, out: str, name: str, ddl: str) -> DataFrame:
-    touched = read_epochs(spark, f"{out}/touched", "account_id decimal(20,0)")
-    newest = touched.groupBy("account_id").agg(F.max("epoch").alias("epoch"))
-    return read_epochs(spark, f"{out}/{name}", ddl).join(newest, ["account_id", "epoch"], "left_semi").drop("epoch")
+        write_epoch(batch, f"{out}/emitted", batch_id)
+    return emitted.writeStream.outputMode("append").foreachBatch(sink)
+
+
+def _emissions(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(emitted, newest)``: all emitted records, and each account's newest emitting epoch."""
+    emitted = read_epochs(spark, f"{out}/emitted", EMITTED_DDL)
+    newest = emitted.where(F.col("record") == "mark").groupBy("account_id").agg(F.max("epoch").alias("epoch"))
+    return emitted, newest
+
+
+def signup_login_matches(spark: SparkSession, out: str) -> DataFrame:
+    """Settled matches of every epoch plus the provisional ones of each account's newest emission."""
+    emitted, newest = _emissions(spark, out)
+    m = emitted.where(F.col("record") == "match")
+    settled = m.where(F.col("settled"))
+    provisional = m.where(~F.col("settled")).join(newest, ["account_id", "epoch"], "left_semi")
+    return settled.unionByName(provisional).select("account_id", "bucket_s", "created_s", "login_s")
 
 
 def stream_signup_login(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -314,13 +301,16 @@ def stream_signup_login(spark: SparkSession, base_dir: str, out_dir: str | None
     stream = stream_table(spark, base_dir, "raw_messages", max_files_per_trigger)
     pending = ac.stored_pending(read_table(spark, base_dir, "store_cells"))
     run_until_caught_up(signup_login_writer(stream, pending, out), f"{out}/checkpoint")
-    return _settled(spark, out, "matches", MATCH_DDL)
+    return signup_login_matches(spark, out)
 
 
 def stream_pending_signups(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """Pending signups after the stream: re-settled accounts, plus untouched stored ones."""
-    pending = ac.stored_pending(read_table(spark, base_dir, "store_cells"))
-    touched = read_epochs(spark, f"{out}/touched", "account_id decimal(20,0)").select("account_id")
-    untouched = (pending.join(touched, "account_id", "left_anti")
-                 .select("account_id", "created_s", F.lit(None).cast("bigint").alias("set_bucket_s")))
-    return _settled(spark, out, "pending", PENDING_DDL).unionByName(untouched)
+    """Pending signups after the stream: from each account's newest emission, plus stored
+    pending signups of accounts the stream never saw."""
+    emitted, newest = _emissions(spark, out)
+    left = (emitted.where(F.col("record") == "pending").join(newest, ["account_id", "epoch"], "left_semi")
+            .select("account_id", "created_s", F.col("bucket_s").alias("set_bucket_s")))
+    stored = ac.stored_pending(read_table(spark, base_dir, "store_cells"))
+    unseen = (stored.join(newest, "account_id", "left_anti")
+              .select("account_id", "created_s", F.lit(None).cast("bigint").alias("set_bucket_s")))
+    return left.unionByName(unseen)

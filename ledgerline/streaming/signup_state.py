@@ -1,0 +1,130 @@
+"""Signup-login matching on a stream with per-account state in Spark's state store.
+
+State per account: the pending signup as of the settled frontier, and the open buckets
+(last signup and last login of each bucket the watermark has not yet passed).  On each
+micro-batch (or when the watermark passes an open bucket), the account's open buckets
+that can no longer receive rows are settled in bucket order and their matches emitted
+once; the remaining open buckets are matched provisionally and emitted as a whole, so
+the newest emission of an account replaces its earlier provisional rows.  The state of a
+busy account holds at most the buckets of one lateness allowance, whatever its history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..functions.timefmt import bucket_start
+from ..operators import accounts as ac
+
+OUTPUT_SCHEMA = ("record string, account_id decimal(20,0), bucket_s bigint, created_s bigint, "
+                 "login_s bigint, settled boolean")
+
+STATE_SCHEMA = ("frontier bigint, has_pending boolean, pending_created bigint, pending_set bigint, "
+                "open_bucket array<bigint>, open_kind array<string>, open_time array<bigint>, "
+                "open_order array<string>")
+
+# Arrival order of a row as one sortable text: arrival microseconds (zero-padded), cluster,
+# topic, partition and offset (zero-padded); later text sorts later.
+_ORDER_WIDTH = 20
+
+
+def arrival_order() -> F.Column:
+    pad = _ORDER_WIDTH
+    return F.concat_ws("\u0001",
+                       F.lpad(F.unix_micros("arrival_ts").cast("string"), pad, "0"),
+                       F.coalesce(F.col("cluster"), F.lit("")), F.coalesce(F.col("topic"), F.lit("")),
+                       F.lpad(F.col("kafka_partition").cast("string"), pad, "0"),
+                       F.lpad(F.col("kafka_offset").cast("string"), pad, "0"))
+
+
+def prepare(stream: DataFrame, pending: DataFrame, interval_s: int, lateness: str) -> DataFrame:
+    """Account events of the stream with bucket, arrival order and the stored pending signup."""
+    ev = ac.account_events(stream).where(F.col("published_s").isNotNull())
+    rows = ev.select("account_id", "kind", F.col("event_time_s").alias("time_s"),
+                     bucket_start(F.col("published_s"), interval_s).alias("bucket_s"),
+                     F.timestamp_seconds("published_s").alias("published_ts"),
+                     arrival_order().alias("order"))
+    stored = pending.select("account_id", F.col("created_s").alias("stored_created"))
+    return rows.withWatermark("published_ts", lateness).join(stored, "account_id", "left")
+
+
+def _settle(buckets: list[tuple[int, dict]], pending: tuple | None, account, settled: bool, out: list):
+    """Apply the matching rules to buckets in order; returns the pending signup left."""
+    for b, kinds in buckets:
+        if "signup" in kinds and "login" in kinds:
+            out.append(("match", account, b, kinds["signup"], kinds["login"], settled))
+        elif "signup" in kinds:
+            pending = (kinds["signup"], b)
+        elif pending is not None:
+            out.append(("match", account, b, pending[0], kinds["login"], settled))
+            pending = None
+    return pending
+
+
+def make_matcher(interval_s: int):
+    def match(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        account = key[0]
+        if state.exists:
+            frontier, has_p, p_created, p_set, ob, ok, ot, oo = state.get
+            pending = (p_created, p_set) if has_p else None
+            open_rows = {(int(b), k): (int(t), o) for b, k, t, o in zip(ob, ok, ot, oo)}
+        else:
+            frontier, pending, open_rows = None, None, {}
+        first = not state.exists
+        for pdf in pdfs:
+            if first and len(pdf) and pd.notna(pdf["stored_created"].iloc[0]):
+                pending = (int(pdf["stored_created"].iloc[0]), None)
+            first = False
+            for b, k, t, o in zip(pdf["bucket_s"], pdf["kind"], pdf["time_s"], pdf["order"]):
+                b = int(b)
+                if frontier is not None and b <= frontier:
+                    continue
+                cur = open_rows.get((b, k))
+                if cur is None or o > cur[1]:
+                    open_rows[(b, k)] = (int(t), o)
+        watermark_s = state.getCurrentWatermarkMs() // 1000
+        by_bucket: dict[int, dict] = {}
+        for (b, k), (t, _) in open_rows.items():
+            by_bucket.setdefault(b, {})[k] = t
+        order = sorted(by_bucket)
+        done = [b for b in order if b + interval_s <= watermark_s]
+        rest = [b for b in order if b + interval_s > watermark_s]
+        out: list = [("mark", account, None, None, None, False)]
+        pending = _settle([(b, by_bucket[b]) for b in done], pending, account, True, out)
+        if done:
+            frontier = done[-1]
+        left = _settle([(b, by_bucket[b]) for b in rest], pending, account, False, out)
+        if left is not None:
+            out.append(("pending", account, left[1], left[0], None, False))
+        open_rows = {key_: v for key_, v in open_rows.items() if key_[0] in set(rest)}
+        items = sorted(open_rows.items())
+        state.update((frontier, pending is not None, pending[0] if pending else None,
+                      pending[1] if pending else None,
+                      [b for (b, _), _ in items], [k for (_, k), _ in items],
+                      [t for _, (t, _) in items], [o for _, (_, o) in items]))
+        if rest:
+            # one wake-up once every open bucket can be settled, for accounts that go quiet
+            state.setTimeoutTimestamp(max((rest[-1] + interval_s) * 1000, state.getCurrentWatermarkMs() + 1))
+        yield _frame(out)
+    return match
+
+
+def _frame(out: list) -> pd.DataFrame:
+    cols = list(zip(*out))
+    return pd.DataFrame({
+        "record": cols[0], "account_id": cols[1],
+        "bucket_s": pd.array(cols[2], dtype="Int64"), "created_s": pd.array(cols[3], dtype="Int64"),
+        "login_s": pd.array(cols[4], dtype="Int64"), "settled": cols[5]})
+
+
+def matcher_stream(stream: DataFrame, pending: DataFrame, interval_s: int = 2,
+                   lateness: str = "24 hours") -> DataFrame:
+    """Stream of emitted records: settled and provisional matches, and the pending signup left."""
+    rows = prepare(stream, pending, interval_s, lateness)
+    return rows.groupBy("account_id").applyInPandasWithState(
+        make_matcher(interval_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -88,3 +88,13 @@ def test_replayed_batch_adds_nothing(spark, sf001):
     # a second run over the same checkpoint finds nothing new and changes nothing
     again = J.stream_delivery_log(spark, folder, out_dir=out).count()
     assert first == again == O.delivery_records(spark, sf001).count()
+
+
+def test_stream_pending_equals_batch(spark, sf001):
+    folder, files = split_folder(sf001, "raw_messages", "arrival_ts", 4)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    place(folder, files[:2])
+    J.stream_signup_login(spark, folder, out_dir=out, max_files_per_trigger=1)
+    place(folder, files[2:])
+    J.stream_signup_login(spark, folder, out_dir=out, max_files_per_trigger=1)
+    same_rows(J.stream_pending_signups(spark, folder, out), A.pending_signups_after(spark, sf001))
