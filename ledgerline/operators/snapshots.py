@@ -24,7 +24,7 @@ def with_folder(lines: DataFrame) -> DataFrame:
     """Add ``layer`` and ``snapshot_date`` taken from each line's file path."""
     return (lines.withColumn("layer", F.regexp_extract("file_path", FOLDER_PATTERN, 1))
             .withColumn("snapshot_date",
-                        F.to_date(F.regexp_extract("file_path", FOLDER_PATTERN, 2), "yyyy-MM-dd")))
+                        F.try_to_date(F.regexp_extract("file_path", FOLDER_PATTERN, 2), "yyyy-MM-dd")))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
