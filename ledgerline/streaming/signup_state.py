@@ -1,12 +1,13 @@
 """Signup-login matching on a stream with per-account state in Spark's state store.
 
 State per account: the pending signup as of the settled frontier, and the open buckets
-(last signup and last login of each bucket the watermark has not yet passed).  On each
-micro-batch (or when the watermark passes an open bucket), the account's open buckets
-that can no longer receive rows are settled in bucket order and their matches emitted
-once; the remaining open buckets are matched provisionally and emitted as a whole, so
-the newest emission of an account replaces its earlier provisional rows.  The state of a
-busy account holds at most the buckets of one lateness allowance, whatever its history.
+(last signup and last login of each bucket the watermark has not yet passed).  Whenever
+the account has new rows, its open buckets that can no longer receive rows are settled
+in bucket order and their matches emitted once; the remaining open buckets are matched
+provisionally and emitted as a whole, so the newest emission of an account replaces its
+earlier provisional rows.  The state of an account holds at most the buckets of one
+lateness allowance of its own activity, whatever its history; a quiet account's open
+buckets wait for its next event (its provisional rows are already exact).
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.timefmt import bucket_start
 from ..operators import accounts as ac
 
-OUTPUT_SCHEMA = ("record string, account_id decimal(20,0), bucket_s bigint, created_s bigint, "
+# Account ids cross into Python as text (cheaper than decimals) and are cast back after.
+OUTPUT_SCHEMA = ("record string, account_key string, bucket_s bigint, created_s bigint, "
                  "login_s bigint, settled boolean")
 
 STATE_SCHEMA = ("frontier bigint, has_pending boolean, pending_created bigint, pending_set bigint, "
@@ -45,12 +47,15 @@ def arrival_order() -> F.Column:
 def prepare(stream: DataFrame, pending: DataFrame, interval_s: int, lateness: str) -> DataFrame:
     """Account events of the stream with bucket, arrival order and the stored pending signup."""
     ev = ac.account_events(stream).where(F.col("published_s").isNotNull())
-    rows = ev.select("account_id", "kind", F.col("event_time_s").alias("time_s"),
+    rows = ev.select(F.col("account_id").cast("string").alias("account_key"), "kind",
+                     F.col("event_time_s").alias("time_s"),
                      bucket_start(F.col("published_s"), interval_s).alias("bucket_s"),
                      F.timestamp_seconds("published_s").alias("published_ts"),
                      arrival_order().alias("order"))
-    stored = pending.select("account_id", F.col("created_s").alias("stored_created"))
-    return rows.withWatermark("published_ts", lateness).join(stored, "account_id", "left")
+    stored = pending.select(F.col("account_id").cast("string").alias("account_key"),
+                            F.col("created_s").alias("stored_created"))
+    return (rows.withWatermark("published_ts", lateness).join(stored, "account_key", "left")
+            .select("account_key", "kind", "time_s", "bucket_s", "published_ts", "order", "stored_created"))
 
 
 def _settle(buckets: list[tuple[int, dict]], pending: tuple | None, account, settled: bool, out: list):
@@ -107,9 +112,6 @@ def make_matcher(interval_s: int):
                       pending[1] if pending else None,
                       [b for (b, _), _ in items], [k for (_, k), _ in items],
                       [t for _, (t, _) in items], [o for _, (_, o) in items]))
-        if rest:
-            # one wake-up once every open bucket can be settled, for accounts that go quiet
-            state.setTimeoutTimestamp(max((rest[-1] + interval_s) * 1000, state.getCurrentWatermarkMs() + 1))
         yield _frame(out)
     return match
 
@@ -117,7 +119,7 @@ def make_matcher(interval_s: int):
 def _frame(out: list) -> pd.DataFrame:
     cols = list(zip(*out))
     return pd.DataFrame({
-        "record": cols[0], "account_id": cols[1],
+        "record": cols[0], "account_key": cols[1],
         "bucket_s": pd.array(cols[2], dtype="Int64"), "created_s": pd.array(cols[3], dtype="Int64"),
         "login_s": pd.array(cols[4], dtype="Int64"), "settled": cols[5]})
 
@@ -126,5 +128,7 @@ def matcher_stream(stream: DataFrame, pending: DataFrame, interval_s: int = 2,
                    lateness: str = "24 hours") -> DataFrame:
     """Stream of emitted records: settled and provisional matches, and the pending signup left."""
     rows = prepare(stream, pending, interval_s, lateness)
-    return rows.groupBy("account_id").applyInPandasWithState(
-        make_matcher(interval_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    emitted = rows.groupBy("account_key").applyInPandasWithState(
+        make_matcher(interval_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return emitted.select("record", F.col("account_key").cast("decimal(20,0)").alias("account_id"),
+                          "bucket_s", "created_s", "login_s", "settled")
