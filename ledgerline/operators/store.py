@@ -152,17 +152,23 @@ def increment_counters(cells: DataFrame, mutations: DataFrame, family: str = "co
             .agg(F.sum("d").cast("bigint").alias("total")))
 
 
-def apply_store_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+# Sequence numbers per pre-aggregation block of increments (see apply_store_mutations).
+SEQ_BLOCK = 1 << 16
+
+
+def apply_store_mutations(cells: DataFrame, mutations: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
     """New store state after applying puts, deletes and increments in seq order.
 
     Per cell, the last put (with a value) or delete resets the cell; increments after it
     add to the reset value read as an integer (absent or non-integer counts as 0) and the
     sum is stored as decimal text.  With no reset, increments add to the stored value.
 
-    The last reset per cell is found by one aggregation; the increments after it are
-    selected by a join on the cell and summed by a second aggregation.  Adaptive execution
-    broadcasts the reset table when it is small and splits a hot cell's partition when it
-    is skewed, so a counter with millions of increments is never one task's burden.
+    The last reset per cell comes from one aggregation.  Increments are first summed per
+    (cell, block of ``seq_block`` sequence numbers) with map-side combining, so a counter
+    receiving a large share of all increments shuffles a handful of partial sums; a block
+    lying wholly after the cell's last reset counts whole, one wholly before counts
+    nothing, and only the one block that straddles the reset is summed again from its
+    raw increments.
     """
     m = mutations.withColumn("_op", normalized_op(F.col("op")))
     resets = (m.where(((F.col("_op") == "put") & F.col("value").isNotNull()) | (F.col("_op") == "delete"))
@@ -176,11 +182,20 @@ def apply_store_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
                                 F.coalesce(F.col("_seq"), F.lit(-(1 << 62)).cast("bigint"))).alias("_r"))
                   .select(*CELL, F.col("_r._op").alias("reset_op"), F.col("_r.value").alias("reset_value"),
                           F.col("_r._seq").alias("reset_seq")))
-    incs = integer_increments(m).select(*CELL, "seq", F.col("value").try_cast("bigint").alias("inc"))
-    after = (incs.join(last_reset.select(*CELL, "reset_seq"), CELL, "left")
-             .where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
-             .groupBy(*CELL)
-             .agg(F.sum(F.col("inc").cast("decimal(38,0)")).alias("inc_sum")))
+    incs = (integer_increments(m)
+            .select(*CELL, "seq", F.col("value").try_cast("bigint").cast("decimal(38,0)").alias("inc"),
+                    F.floor(F.col("seq") / seq_block).cast("bigint").alias("_block")))
+    blocks = (incs.groupBy(*CELL, "_block")
+              .agg(F.sum("inc").alias("block_sum"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+              .join(last_reset.select(*CELL, "reset_seq"), CELL, "left"))
+    whole = (blocks.where(F.col("reset_seq").isNull() | (F.col("lo") > F.col("reset_seq")))
+             .select(*CELL, F.col("block_sum").alias("part")))
+    straddling = blocks.where((F.col("lo") <= F.col("reset_seq")) & (F.col("hi") > F.col("reset_seq")))
+    partial = (incs.join(straddling.select(*CELL, "_block", "reset_seq"), CELL + ["_block"])
+               .where(F.col("seq") > F.col("reset_seq"))
+               .select(*CELL, F.col("inc").alias("part")))
+    after = (whole.unionByName(partial).groupBy(*CELL)
+             .agg(F.sum("part").alias("inc_sum")))
     joined = last_reset.join(after, CELL, "full_outer")
     base_value = F.when(F.col("reset_op") == "put", F.col("reset_value"))
     base_int = F.coalesce(as_long(base_value).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))

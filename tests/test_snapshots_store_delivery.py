@@ -150,3 +150,16 @@ def test_minus_is_anti_join_keeping_left_duplicates(spark):
 def test_folder_pattern(spark):
     assert sn.folder_for("/base", dt.date(2024, 1, 5)) == "/base/2024-01-05/00"
     assert sn.folder_for("/base", "2024-01-05", "%Y/%m/%d") == "/base/2024/01/05/00"
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 1 << 16])
+def test_apply_mutations_block_sizes_agree(spark, block):
+    ts = dt.datetime(2024, 3, 4)
+    rows = []
+    for seq in range(1, 40):
+        op = "put" if seq in (7, 23) else ("delete" if seq == 31 else "increment")
+        rows.append((seq, "hot", "counter", "total", op, str(seq) if op != "delete" else None, ts))
+    muts = spark.createDataFrame(rows, STORE_MUTATIONS)
+    cells = spark.createDataFrame([("hot", "counter", "total", 1, "100")], STORE_CELLS)
+    got = {(r.row_key, r.qualifier): r.value for r in st.apply_store_mutations(cells, muts, block).collect()}
+    assert got == {("hot", "total"): str(sum(range(32, 40)))}
