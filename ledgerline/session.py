@@ -54,7 +54,6 @@ def checkpoint_base(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="ledgerline-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return sc.getCheckpointDir().rstrip("/")
 
 
