@@ -21,6 +21,27 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per input split on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_for(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Settings that keep each task near ``target_bytes`` for an input of ``input_bytes``.
+
+    The initial shuffle partition count covers the input at the target size (at least two
+    waves of the cluster's cores) and adaptive execution coalesces what turns out smaller;
+    skewed join partitions above five times the median are split.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerline",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
@@ -80,5 +101,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_base", "new_run_dir",
+__all__ = ["RECOMMENDED_CONF", "TARGET_PARTITION_BYTES", "sizing_for", "build_session", "checkpoint_base", "new_run_dir",
            "local_path", "path_exists"]

@@ -79,3 +79,11 @@ def test_ratio_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(201, 200), (-201, 200), (101, 4), (-7, 1), (1, 3), (2, 3)], "s long, n long")
     got = [r.v for r in df.select(ratio_round2(F.col("s"), F.col("n")).alias("v")).collect()]
     assert got == [1.01, -1.01, 25.25, -7.0, 0.33, 0.67]
+
+
+def test_sizing_scales_with_input():
+    from ledgerline.session import sizing_for
+    small = sizing_for(10 * 2**20, 8)
+    large = sizing_for(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
