@@ -28,9 +28,10 @@ from ..functions.timefmt import bucket_start
 from ..session import new_run_dir
 from ..sources.tables import read_table, stream_table
 from . import signup_state
-from .runner import newest_per_key, read_epochs, run_until_caught_up, write_epoch
+from .runner import EPOCH, newest_per_key, read_epochs, run_until_caught_up, write_epoch
 
 LATENESS = "24 hours"
+DAY_S = 86_400
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -169,25 +170,49 @@ MEANS_DDL = ("bucket_s bigint, all_time bigint, all_num bigint, trailing_time bi
              "avg_time double")
 
 
+def _day_folders(spark: SparkSession, root: str, lo_s: int, hi_s: int) -> list[str]:
+    """Existing ``day=<n>`` folders of ``root`` for the days from ``lo_s`` to ``hi_s``."""
+    from ..session import path_exists
+    days = range(lo_s // DAY_S, hi_s // DAY_S + 1)
+    return [f"{root}/day={d}" for d in days if path_exists(spark, f"{root}/day={d}")]
+
+
 def trailing_login_age_writer(stream: DataFrame, stored: DataFrame, out: str, interval_s: int = 2,
                               period_s: int = 120):
     """Bucket totals kept in the state store; each micro-batch stores the updated totals and
-    recomputes the means of the buckets they can affect (``[updated, updated + period]``)."""
+    recomputes the means of the buckets they can affect (``[updated, updated + period]``).
+
+    Updated totals are stored under ``day=<bucket day>/epoch=<micro-batch>``, replacing only
+    this micro-batch's folders on a retry, and each micro-batch reads back only the day
+    folders its range touches, so the work per micro-batch does not grow with the stream's
+    history.
+    """
     totals = _login_totals_stream(stream, interval_s).select(
         F.unix_seconds(F.col("w.start")).alias("bucket_s"), "all_time", "all_num")
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{out}/totals", batch_id)
-        span = spark.read.parquet(f"{out}/totals/epoch={int(batch_id)}").agg(
-            F.min("bucket_s").alias("lo"), F.max("bucket_s").alias("hi")).first()
+        batch = batch.persist()
+        try:
+            _store_and_recompute(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _store_and_recompute(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("bucket_s").alias("lo"), F.max("bucket_s").alias("hi")).first()
         if span["lo"] is None:
             return
         lo, hi = int(span["lo"]), int(span["hi"])
-        fresh = newest_per_key(
-            read_epochs(spark, f"{out}/totals", TOTALS_DDL)
-            .where(F.col("bucket_s").between(lo - period_s, hi + period_s)),
-            ["bucket_s"], ["all_time", "all_num"])
+        (batch.withColumn("day", F.floor(F.col("bucket_s") / DAY_S).cast("bigint"))
+         .withColumn(EPOCH, F.lit(int(batch_id)).cast("bigint"))
+         .repartition("day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", EPOCH).parquet(f"{out}/totals"))
+        folders = _day_folders(spark, f"{out}/totals", lo - period_s, hi + period_s)
+        near_rows = (spark.read.schema(f"{TOTALS_DDL}, {EPOCH} bigint").option("basePath", f"{out}/totals")
+                     .parquet(*folders)
+                     .where(F.col("bucket_s").between(lo - period_s, hi + period_s)))
+        fresh = newest_per_key(near_rows, ["bucket_s"], ["all_time", "all_num"])
         near = stored.where(F.col("bucket_s").between(lo - period_s, hi + period_s))
         means = (la.monitor_from_totals(fresh, near, period_s)
                  .where(F.col("bucket_s").between(lo, hi + period_s)))
