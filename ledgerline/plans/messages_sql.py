@@ -105,3 +105,89 @@ SELECT message_id, time_published, published_s, timezone('UTC', pts) AS publishe
        cluster, topic, kafka_partition, kafka_offset
 FROM events
 """
+
+_KINDS = """
+    CASE WHEN starts_with(msg_value, 'topic://default.User_LoginSucceeded') THEN 'login'
+         WHEN starts_with(msg_value, 'topic://default.User_NewAccountCreated') THEN 'signup'
+         WHEN starts_with(msg_value, 'topic://default.idicreditcardcreate2eventservice') THEN 'card_added'
+         WHEN starts_with(msg_value, 'topic://User.EmailChanged') THEN 'email_changed'
+         WHEN starts_with(msg_value, 'topic://User.PhoneChanged') THEN 'phone_changed'
+         WHEN starts_with(msg_value, 'topic://User.AddressChanged') THEN 'address_changed' END
+"""
+
+INGEST_TYPED_EVENTS_SQL = "WITH " + _ENVELOPES + """,
+kinded AS (SELECT *, """ + _KINDS + """ AS kind FROM events)
+SELECT kind, message_id, message_name, published_s, pj AS payload_json,
+       CASE WHEN pj IS NULL THEN body END AS payload_text, account_id,
+       cluster, topic, kafka_partition, kafka_offset, arrival_ts
+FROM kinded WHERE kind IS NOT NULL
+"""
+
+# Trailing means over fresh totals continued from totals stored under bucket-ms row keys.
+LOGIN_AGE_MONITOR_SQL = "WITH " + _ENVELOPES + """,
+fresh AS (
+    SELECT bucket_s, coalesce(sum(age_s), 0)::HUGEINT AS all_time, count(age_s)::HUGEINT AS all_num
+    FROM logins WHERE bucket_s IS NOT NULL GROUP BY bucket_s
+),
+cells AS (
+    SELECT row_key, qualifier, arg_max(value, version) AS value FROM store_cells
+    WHERE family = 'event_record' AND qualifier IN ('all_time', 'all_num') AND regexp_full_match(row_key, '[0-9]+')
+    GROUP BY row_key, qualifier
+),
+stored AS (
+    SELECT CAST(floor(try_cast(row_key AS BIGINT) / 1000) AS BIGINT) AS bucket_s,
+           try_cast(max(value) FILTER (WHERE qualifier = 'all_time') AS BIGINT) AS t,
+           try_cast(max(value) FILTER (WHERE qualifier = 'all_num') AS BIGINT) AS n,
+           max(value) FILTER (WHERE qualifier = 'all_time') AS ts, max(value) FILTER (WHERE qualifier = 'all_num') AS ns
+    FROM cells GROUP BY row_key
+),
+usable AS (
+    SELECT bucket_s, t::HUGEINT AS all_time, n::HUGEINT AS all_num FROM stored
+    WHERE bucket_s IS NOT NULL AND regexp_full_match(ts, '-?[0-9]+') AND regexp_full_match(ns, '-?[0-9]+')
+      AND t IS NOT NULL AND n > 0 AND bucket_s NOT IN (SELECT bucket_s FROM fresh)
+),
+everything AS (
+    SELECT bucket_s, all_time, all_num, true AS is_fresh FROM fresh
+    UNION ALL SELECT bucket_s, all_time, all_num, false FROM usable
+),
+trail AS (
+    SELECT *,
+        sum(all_time) OVER (ORDER BY bucket_s RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS tt,
+        sum(all_num) OVER (ORDER BY bucket_s RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS tn
+    FROM everything
+)
+SELECT bucket_s, all_time::BIGINT AS all_time, all_num::BIGINT AS all_num, tt::BIGINT AS trailing_time,
+       tn::BIGINT AS trailing_num, sign(tt) * ((200 * abs(tt) + tn) // (2 * tn)) / 100.0 AS avg_time
+FROM trail WHERE is_fresh AND all_num > 0
+"""
+
+LOGIN_AGE_ARRIVAL_BUCKETS_SQL = "WITH " + _ENVELOPES + """,
+arrivals AS (
+    SELECT CAST(floor(epoch(arrival_ts)) AS BIGINT) - (CAST(floor(epoch(arrival_ts)) AS BIGINT) % 2) AS bucket_s, age_s
+    FROM logins
+),
+totals AS (
+    SELECT bucket_s, coalesce(sum(age_s), 0)::HUGEINT AS all_time, count(age_s)::HUGEINT AS all_num
+    FROM arrivals GROUP BY bucket_s
+),
+trail AS (
+    SELECT bucket_s, all_num,
+        sum(all_time) OVER (ORDER BY bucket_s RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS tt,
+        sum(all_num) OVER (ORDER BY bucket_s RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS tn
+    FROM totals
+)
+SELECT bucket_s, tt::BIGINT AS trailing_time, tn::BIGINT AS trailing_num,
+       sign(tt) * ((200 * abs(tt) + tn) // (2 * tn)) / 100.0 AS avg_time
+FROM trail WHERE all_num > 0
+"""
+
+STREAM_TUMBLING_TOTALS_SQL = "WITH " + _ENVELOPES + """
+SELECT to_timestamp(bucket_s) AS window_start, to_timestamp(bucket_s + 2) AS window_end,
+       coalesce(sum(age_s), 0)::BIGINT AS all_time, count(age_s)::BIGINT AS all_num
+FROM logins WHERE bucket_s IS NOT NULL GROUP BY bucket_s
+"""
+
+READ_MESSAGES_SQL = ("SELECT msg_key, msg_value, topic, kafka_partition, kafka_offset, arrival_ts, cluster "
+                     "FROM raw_messages")
+
+TAP_STREAM_SQL = "SELECT msg_key, msg_value FROM raw_messages"

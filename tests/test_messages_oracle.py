@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.plans import messages as M
 from ledgerline.plans import messages_sql as S
+from ledgerline.streaming import jobs as J
 
 from .compare import assert_same, duck
 
@@ -25,3 +26,20 @@ CASES = [
 def test_job_matches_sql(spark, data_root, which, job, sql):
     base = f"{data_root}/{which}"
     assert_same(job(spark, base), duck(base), sql)
+
+
+MORE = [
+    (M.ingest_typed_events, S.INGEST_TYPED_EVENTS_SQL),
+    (M.login_age_monitor_result, S.LOGIN_AGE_MONITOR_SQL),
+    (M.login_age_arrival_buckets, S.LOGIN_AGE_ARRIVAL_BUCKETS_SQL),
+    (J.stream_tumbling_totals, S.STREAM_TUMBLING_TOTALS_SQL),
+    (J.read_messages, S.READ_MESSAGES_SQL),
+    (J.tap_stream, S.TAP_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, data_root, which, job, sql):
+    base = f"{data_root}/{which}"
+    assert_same(job(spark, base), duck(base), sql)
