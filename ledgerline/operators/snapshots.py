@@ -190,6 +190,14 @@ def lines_of(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(F.concat(F.col("id"), F.lit(","), F.col("value")).alias("line"))
 
 
+def rows_of(lines: DataFrame) -> DataFrame:
+    """``(id, value)`` of lines written by :func:`lines_of`: split at the first comma only,
+    so an empty value survives the round trip (ids never contain a comma)."""
+    id_ = F.substring_index(F.col("line"), ",", 1)
+    return lines.select(id_.alias("id"), F.expr("substring(line, length(substring_index(line, ',', 1)) + 2)")
+                        .alias("value"))
+
+
 def sort_snapshot(snapshot: DataFrame) -> DataFrame:
     """Global ascending order by id in binary string order (range-partitioned sort)."""
     return snapshot.orderBy("id")

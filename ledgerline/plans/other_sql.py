@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the delivery, text, source and payload jobs."""
 
-from .messages_sql import _ENVELOPES
+from .messages_sql import LOGIN_AGE_MONITOR_SQL, _ENVELOPES
 
 _PROBE = r"""
 probe AS (
@@ -79,3 +79,9 @@ SELECT message_id, message_name, message_type, time_published, time_consumed,
             THEN try_cast(json_extract_string(pj, '$.account.last_time_opened') AS BIGINT) END AS last_time_opened
 FROM events
 """
+
+
+PUBLISH_MESSAGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY bucket_s) - 1 AS VARCHAR) AS key,
+       CAST(bucket_s AS VARCHAR) || ':' || printf('%.2f', avg_time) AS value
+FROM (""" + LOGIN_AGE_MONITOR_SQL + ")"

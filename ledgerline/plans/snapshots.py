@@ -128,8 +128,7 @@ def daily_snapshot_accumulate(spark: SparkSession, base_dir: str, day: dt.date =
         ((F.col("layer") == "daily") & (F.col("snapshot_date") == F.lit(day)))
         | ((F.col("layer") == "snowball") & (F.col("snapshot_date") == F.lit(prev))))
     sn.snapshot_line_rejects(used.select("file_path", "line")).write.mode("errorifexists").parquet(f"{out}/rejects")
-    back = sn.read_snapshot(read_lines(spark, folder))
-    return sn.sort_snapshot(back.select("id", "value"))
+    return sn.sort_snapshot(sn.rows_of(read_lines(spark, folder)))
 
 
 def start_date(spark: SparkSession, lines: DataFrame) -> dt.date | None:

@@ -101,3 +101,11 @@ SELECT d AS snapshot_date, p AS prev_date,
        count(*) FILTER (WHERE cv IS NOT NULL AND pv IS NOT NULL AND cv = pv) AS unchanged
 FROM pairs GROUP BY d, p
 """
+
+DAILY_SNAPSHOT_ACCUMULATE_SQL = ACCUMULATE_SNAPSHOT_SQL
+
+WRITE_SNAPSHOT_SQL = "WITH " + _SNAP + "SELECT id || ',' || value AS line FROM merged"
+
+BOOTSTRAP_SNAPSHOT_SQL = "WITH " + _SNAP + """
+SELECT line FROM lines WHERE layer = 'daily' AND snapshot_date = DATE '2024-01-01'
+"""

@@ -101,3 +101,8 @@ SELECT row_key, family, qualifier, value FROM (
     FROM based)
 WHERE value IS NOT NULL
 """
+
+CELLS_TO_ROWS_SQL = "WITH " + _LATEST + """
+SELECT row_key, family, map_from_entries(list({'k': qualifier, 'v': value})) AS cells
+FROM latest GROUP BY row_key, family
+"""

@@ -163,3 +163,10 @@ def test_apply_mutations_block_sizes_agree(spark, block):
     cells = spark.createDataFrame([("hot", "counter", "total", 1, "100")], STORE_CELLS)
     got = {(r.row_key, r.qualifier): r.value for r in st.apply_store_mutations(cells, muts, block).collect()}
     assert got == {("hot", "total"): str(sum(range(32, 40)))}
+
+
+def test_written_lines_round_trip_with_empty_values(spark, scratch):
+    rows = pairs(spark, [("a", ""), ("b", "x"), ("", "v"), ("c", "p|q")])
+    folder = sn.folder_for(scratch, dt.date(2024, 1, 1))
+    write_lines(spark, sn.lines_of(rows), folder)
+    assert sorted(tuple(r) for r in sn.rows_of(read_lines(spark, folder)).collect()) == sorted(tuple(r) for r in rows.collect())
