@@ -109,3 +109,52 @@ WRITE_SNAPSHOT_SQL = "WITH " + _SNAP + "SELECT id || ',' || value AS line FROM m
 BOOTSTRAP_SNAPSHOT_SQL = "WITH " + _SNAP + """
 SELECT line FROM lines WHERE layer = 'daily' AND snapshot_date = DATE '2024-01-01'
 """
+
+# The cumulative history folded date by date with a recursive full outer join.
+_BACKFILL = "WITH RECURSIVE " + _SNAP + """,
+steps AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS step
+          FROM (SELECT DISTINCT snapshot_date FROM snap WHERE layer = 'daily')),
+daily AS (SELECT s.step, d.id, d.value FROM snap d JOIN steps s USING (snapshot_date) WHERE d.layer = 'daily'),
+start_d AS (SELECT max(snapshot_date) AS d FROM lines WHERE layer = 'snowball'
+            AND snapshot_date < (SELECT min(snapshot_date) FROM steps)),
+cum(step, id, value) AS (
+    SELECT 0, id, value FROM snap WHERE layer = 'snowball' AND snapshot_date = (SELECT d FROM start_d)
+    UNION ALL
+    SELECT * FROM (
+        WITH c AS (SELECT * FROM cum), k AS (SELECT max(step) + 1 AS s FROM c WHERE step < (SELECT max(step) FROM steps))
+        SELECT (SELECT s FROM k) AS step, coalesce(c.id, d.id) AS id,
+               CASE WHEN c.id IS NOT NULL THEN c.value ELSE d.value END AS value
+        FROM c FULL OUTER JOIN (SELECT * FROM daily WHERE step = (SELECT s FROM k)) d ON c.id = d.id
+        WHERE (SELECT s FROM k) IS NOT NULL)
+)
+"""
+
+SNAPSHOT_BACKFILL_SQL = _BACKFILL + """
+SELECT s.snapshot_date, c.id, c.value FROM cum c JOIN steps s ON s.step = c.step
+"""
+
+AUDIT_ALL_DATES_SQL = _BACKFILL + """,
+new_r AS (SELECT step, id, value FROM cum WHERE step > 0),
+old_r AS (SELECT step + 1 AS step, id, value FROM cum),
+cur_r AS (SELECT step, id, value FROM daily),
+changed AS (SELECT n.* FROM new_r n ANTI JOIN old_r o ON n.step = o.step AND n.id = o.id AND n.value = o.value),
+counts AS (
+    SELECT s.step, s.snapshot_date,
+        (SELECT count(*) FROM cur_r c WHERE c.step = s.step AND NOT EXISTS
+            (SELECT 1 FROM new_r n WHERE n.step = s.step AND n.id = c.id)) AS cur_not_new,
+        (SELECT count(*) FROM new_r n WHERE n.step = s.step
+            AND NOT EXISTS (SELECT 1 FROM cur_r c WHERE c.step = s.step AND c.id = n.id)
+            AND NOT EXISTS (SELECT 1 FROM old_r o WHERE o.step = s.step AND o.id = n.id)) AS new_not_cur_not_old,
+        (SELECT count(*) FROM old_r o WHERE o.step = s.step AND NOT EXISTS
+            (SELECT 1 FROM new_r n WHERE n.step = s.step AND n.id = o.id)) AS old_not_new,
+        (SELECT count(*) FROM changed ch WHERE ch.step = s.step) AS added_or_changed,
+        (SELECT count(*) FROM changed ch WHERE ch.step = s.step AND NOT EXISTS
+            (SELECT 1 FROM cur_r c WHERE c.step = s.step AND c.id = ch.id AND c.value = ch.value)) AS unexplained,
+        (SELECT count(*) FROM new_r n WHERE n.step = s.step AND NOT EXISTS
+            (SELECT 1 FROM old_r o WHERE o.step = s.step AND o.id = n.id)) AS new_ids
+    FROM steps s
+)
+SELECT snapshot_date, cur_not_new, new_not_cur_not_old, old_not_new, new_not_cur_not_old AS new_not_old_not_cur,
+       added_or_changed, unexplained, added_or_changed - new_ids AS updated
+FROM counts
+"""
