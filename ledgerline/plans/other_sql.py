@@ -85,3 +85,13 @@ PUBLISH_MESSAGES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY bucket_s) - 1 AS VARCHAR) AS key,
        CAST(bucket_s AS VARCHAR) || ':' || printf('%.2f', avg_time) AS value
 FROM (""" + LOGIN_AGE_MONITOR_SQL + ")"
+
+PROFILES_BY_COUNTRY_REFERENCE_SQL = """
+WITH docs AS (
+    SELECT line FROM profile_json
+    WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+)
+SELECT json_extract_string(line, '$.country') AS country, count(*) AS n_profiles,
+       count(DISTINCT try_cast(json_extract(line, '$.account_number') AS BIGINT)) AS n_accounts
+FROM docs GROUP BY 1
+"""

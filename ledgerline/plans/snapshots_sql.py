@@ -158,3 +158,5 @@ SELECT snapshot_date, cur_not_new, new_not_cur_not_old, old_not_new, new_not_cur
        added_or_changed, unexplained, added_or_changed - new_ids AS updated
 FROM counts
 """
+
+PREVIEW_SNAPSHOT_SQL = "WITH " + _SNAP + "SELECT id, value FROM merged ORDER BY id LIMIT 2400"
