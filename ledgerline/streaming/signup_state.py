@@ -12,9 +12,11 @@ buckets wait for its next event (its provisional rows are already exact).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -126,7 +128,12 @@ def _frame(out: list) -> pd.DataFrame:
 
 def matcher_stream(stream: DataFrame, pending: DataFrame, interval_s: int = 2,
                    lateness: str = "24 hours") -> DataFrame:
-    """Stream of emitted records: settled and provisional matches, and the pending signup left."""
+    """Stream of emitted records: settled and provisional matches, and the pending signup left.
+
+    The per-account functions are shipped to the executors by value, so the Python
+    workers need nothing from this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = prepare(stream, pending, interval_s, lateness)
     emitted = rows.groupBy("account_key").applyInPandasWithState(
         make_matcher(interval_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
