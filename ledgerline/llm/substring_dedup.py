@@ -12,26 +12,26 @@ from __future__ import annotations
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .components import stored
-from .text import map_texts, slices
+from .text import map_texts
 
 WINDOW = 50
-RUN = 6  # words of a run that may be a minimiser
+# Words of a run that may be a minimiser.  Longer runs make more super-k-mers, but fewer of them meet
+# others that share a common line only.
+RUN = 16
 
 
 def run_hashes(words: list[bytes], size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` words, the same on every machine."""
-    code = np.fromiter(map(crc32, words), np.uint64, len(words))
-    n = len(words) - size + 1
-    total = np.zeros(n, np.uint64)
-    for i in range(size):
-        total = (total ^ code[i:n + i]) * np.uint64(0x9E3779B97F4A7C15)
+    total, length = np.fromiter(map(crc32, words), np.uint64, len(words)), 1
+    while length < size:  # a run is made of two shorter ones, which may overlap
+        step = min(length, size - length)
+        total = (total[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ (total[step:] * np.uint64(0xC2B2AE3D27D4EB4F))
         total ^= total >> np.uint64(31)
+        length += step
     return total
 
 
@@ -50,99 +50,96 @@ def super_kmers(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, n
     return least[starts], starts, np.diff(np.append(starts, len(least)))
 
 
-def window_keys(packed: str, window: int) -> list[bytes]:
-    """A 128-bit digest of the words of each window of a super-k-mer."""
-    from xxhash import xxh3_128_digest
+def packed_words(words: list[bytes], start: int, n: int, window: int) -> bytes:
+    """The words of the super-k-mer of ``n`` windows that begins at word ``start``."""
+    return b" ".join(words[start:start + n + window - 1])
+
+
+def window_keys(packed: str, window: int) -> list[int]:
+    """A 64-bit hash of the words of each window of a super-k-mer, which tells it from the others that
+    share its 64-bit minimiser."""
+    from xxhash import xxh3_64_intdigest
 
     data = packed.encode("utf-8")
     ends = np.cumsum([len(w) + 1 for w in data.split(b" ")])
     starts = [0, *ends[:-1].tolist()]
-    return [xxh3_128_digest(data[a:b]) for a, b in zip(starts, (ends[window - 1:] - 1).tolist())]
+    return [xxh3_64_intdigest(data[a:b]) - 2**63 for a, b in zip(starts, (ends[window - 1:] - 1).tolist())]
 
 
 def shared_super_kmers(source: DataFrame, window: int) -> DataFrame:
-    """The super-k-mers whose minimiser occurs in several documents: doc_id, text_hash, start, n
-    (windows), packed (their words)."""
+    """The super-k-mers whose minimiser occurs in several documents: key, text_hash, m (minimiser), h
+    (hash of the words), start, n (windows), varied (whether others with this minimiser differ)."""
+    from xxhash import xxh3_64_intdigest
+
     def find(texts):
-        found = [super_kmers((t or "").encode("utf-8", "replace").split(), window) for t in texts]
-        return [[m.view(np.int64) for m, _, _ in found], [s.astype(np.int32) for _, s, _ in found],
-                [n.astype(np.int32) for _, _, n in found]]
-
-    runs = (map_texts(source, find, "m array<long>, start array<int>, n array<int>", ["doc_id", "text_hash"])
-            .select("doc_id", "text_hash", F.explode(F.arrays_zip("m", "start", "n")).alias("r"))
-            .select("doc_id", "text_hash", "r.*"))
-    runs = stored(runs, "super-kmers")
-    shared = runs.groupBy("m").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("m")
-    needed = (runs.join(shared, "m").groupBy("doc_id", "text_hash")
-              .agg(F.collect_set(F.struct("start", "n")).alias("runs")))
-    texts = source.join(needed, ["doc_id", "text_hash"])
-
-    def pack(texts_and_runs):
-        for batch in slices(texts_and_runs):
-            row, start, n, packed = [], [], [], []
-            for k, (text, runs) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                words = text.encode("utf-8", "replace").split()
-                for run in runs:
-                    row.append(k)
-                    start.append(run["start"])
-                    n.append(run["n"])
-                    packed.append(b" ".join(words[run["start"]:run["start"] + run["n"] + window - 1]).decode("utf-8"))
-            rows = pa.array(row, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start, pa.int32()), pa.array(n, pa.int32()),
-                 pa.array(packed, pa.string())], ["doc_id", "text_hash", "start", "n", "packed"])
-
-    schema = T.StructType([source.schema["doc_id"]] + T._parse_datatype_string(
-        "text_hash long, start int, n int, packed string").fields)
-    return stored(texts.select("doc_id", "text_hash", "text", "runs").mapInArrow(pack, schema), "shared-super-kmers")
-
-
-def earliest_documents(kmers: DataFrame, window: int) -> DataFrame:
-    """Per distinct super-k-mer: digest, least (the first document that has all of it) and earlier,
-    the windows (i, lo) that start in a still earlier document as part of other super-k-mers."""
-    distinct = kmers.groupBy("packed").agg(F.min("doc_id").alias("least"))
-    keyed = distinct.select(F.md5("packed").alias("digest"), "least", F.col("packed").alias("text"))
-    keyed = stored(map_texts(keyed, lambda packed: [[window_keys(p, window) for p in packed]], "keys array<binary>",
-                             ["digest", "least"]), "windows")
-    windows = keyed.select("digest", "least", F.posexplode("keys").alias("i", "key"))
-    first = windows.groupBy("key").agg(F.min("least").alias("lo"), F.max("least").alias("hi")).where("lo < hi").select("key", "lo")
-    earlier = (windows.join(first, "key").where("lo < least").groupBy("digest")
-               .agg(F.collect_list(F.struct("i", "lo")).alias("earlier")))
-    return keyed.select("digest", "least").join(earlier, "digest", "left")
+        columns = [[], [], [], []]
+        for text in texts:
+            words = text.encode("utf-8", "replace").split()
+            m, starts, n = super_kmers(words, window)
+            hashes = [xxh3_64_intdigest(packed_words(words, a, k, window)) - 2**63 for a, k in zip(starts.tolist(), n.tolist())]
+            for column, values in zip(columns, (m.view(np.int64), hashes, starts.astype(np.int32), n.astype(np.int32))):
+                column.append(values)
+        return columns
+
+    runs = map_texts(source.where("doc_id is not null"), find, "m array<long>, h array<long>, start array<int>, n array<int>",
+                     ["key", "text_hash"])
+    runs = stored(runs.select("key", "text_hash", F.inline(F.arrays_zip("m", "h", "start", "n"))), "super-kmers")
+    shared = (runs.groupBy("m").agg(F.min("key").alias("lo"), F.max("key").alias("hi"), (F.min("h") < F.max("h")).alias("varied"))
+              .where("lo < hi").select("m", "varied"))
+    return stored(runs.join(shared, "m"), "shared-super-kmers")
+
+
+def windows_of(source: DataFrame, kmers: DataFrame, least: DataFrame, window: int) -> DataFrame:
+    """Windows of the distinct super-k-mers that vary within their bucket: m, h, key (their first
+    document), i (the window's number), w (its hash)."""
+    needed = (kmers.where("varied").join(least, ["m", "h"]).where("key = least").groupBy("key", "text_hash")
+              .agg(F.collect_list(F.struct("m", "h", "start", "n")).alias("runs")))
+
+    def pack(texts, runs):
+        out = []
+        for text, found in zip(texts, runs):
+            words = text.encode("utf-8", "replace").split()
+            out.append([{"m": r["m"], "h": r["h"], "packed": packed_words(words, r["start"], r["n"], window).decode("utf-8")} for r in found])
+        return [out]
+
+    packed = map_texts(source.join(needed, ["key", "text_hash"]).select("doc_id", "key", "text", "runs"), pack,
+                       "packed array<struct<m: long, h: long, packed: string>>", ["key"], ("text", "runs"))
+    buckets = packed.select("key", F.inline("packed")).repartition("m")
+    keyed = map_texts(buckets, lambda texts: [[window_keys(t, window) for t in texts]], "w array<long>", ["m", "h", "key"], ("packed",))
+    return keyed.select("m", "h", "key", F.posexplode("w").alias("i", "w"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, kept_text (its remaining words, joined by blanks).
 
-    Removed is each word in a window whose words also start in a document with a smaller doc_id;
-    windows are judged on the input.  Words are parted by ASCII blanks and compared as they are.
-    Null texts have no words.  Rows with a null doc_id neither lose words nor cause others to.
+    Removed is each word in a window whose words also start in a document with a smaller doc_id (a
+    number); windows are judged on the input.  Words are parted by ASCII blanks and compared as they
+    are.  Null texts have no words.  Rows with a null doc_id neither lose words nor cause others to.
     Repeated rows get the same result; rows that share an id but not the text are judged each.
     """
-    source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    source = source.withColumn("text_hash", F.xxhash64("text"))
-    kmers = shared_super_kmers(source.where("doc_id is not null and text is not null"), window)
-    where = (kmers.select("doc_id", "text_hash", "start", "n", F.md5("packed").alias("digest"))
-             .join(earliest_documents(kmers, window), "digest"))
+    # without nulls in text and keys, both joins to the texts can share one shuffle of them
+    source = (docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+              .select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("key"), "text", F.xxhash64("text").alias("text_hash")))
+    kmers = shared_super_kmers(source, window)
+    least = kmers.groupBy("m", "h").agg(F.min("key").alias("least"))
+    windows = windows_of(source, kmers, least, window)
+    first = windows.groupBy("m", "w").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi").select("m", "w", "lo")
+    earlier = (windows.join(first, ["m", "w"]).where("lo < key").groupBy("m", "h")
+               .agg(F.collect_set(F.struct("i", "lo")).alias("earlier")))
     # a super-k-mer that an earlier document has is removed whole, else window by window
-    spans = F.when(F.col("least") < F.col("doc_id"), F.array(F.struct("start", "n"))).otherwise(
-        F.transform(F.filter("earlier", lambda e: e["lo"] < F.col("doc_id")),
+    spans = F.when(F.col("least") < F.col("key"), F.array(F.struct("start", "n"))).otherwise(
+        F.transform(F.filter("earlier", lambda e: e["lo"] < F.col("key")),
                     lambda e: F.struct((F.col("start") + e["i"]).alias("start"), F.lit(1).alias("n"))))
-    covered = (where.select("doc_id", "text_hash", F.explode(spans).alias("span"))
-               .groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans")))
-    joined = source.join(covered, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
-
-    def cut_out(batches):
-        for batch in slices(batches):
-            rows = [without(t, s, window) for t, s in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([r[i] for r in rows], kind)
-                                    for i, kind in enumerate((pa.int64(), pa.int64(), pa.string())))],
-                ["doc_id", "n_words", "n_removed", "kept_text"])
-
-    schema = T.StructType([source.schema["doc_id"]] + T._parse_datatype_string(
-        "n_words long, n_removed long, kept_text string").fields)
-    return joined.mapInArrow(cut_out, schema)
+    covered = (kmers.join(least.join(earlier, ["m", "h"], "left"), ["m", "h"])
+               .select("key", "text_hash", F.explode(spans).alias("span"))
+               .groupBy("key", "text_hash").agg(F.collect_set("span").alias("spans")))
+
+    def cut_out(texts, spans):
+        return list(zip(*[without(t, s, window) for t, s in zip(texts, spans)])) or [[], [], []]
+
+    joined = source.join(covered, ["key", "text_hash"], "left").select(
+        "doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"))
+    return map_texts(joined, cut_out, "n_words long, n_removed long, kept_text string", ["doc_id"], ("text", "spans"))
 
 
 def without(text: str | None, spans: list[dict] | None, window: int) -> tuple[int, int, str]:
