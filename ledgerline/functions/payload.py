@@ -62,13 +62,15 @@ def payload_body(payload_raw: Column) -> Column:
 
 
 def parse_object(body: Column) -> Column:
-    """The body as a VARIANT when it is one JSON object, else null.
+    """The body as a VARIANT when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` stops after the first value, so text behind the closing brace is
-    rejected explicitly; non-object JSON (arrays, scalars) is rejected by the brace tests.
+    ``try_parse_json`` stops after the first value and so misses text behind it.  Such a tail
+    breaks the body's enclosing list, its enclosing object, or makes the list longer.
     """
-    looks_like_object = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-    return F.when(looks_like_object, F.try_parse_json(body))
+    looks_like_object = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    parsed = F.try_parse_json(F.concat(F.lit('{"r":'), body, F.lit("}")))
+    return F.when(looks_like_object & alone, F.try_variant_get(parsed, "$.r", "variant"))
 
 
 def decoded_payload(marker: Column, body: Column) -> Column:

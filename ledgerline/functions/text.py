@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer as stored in text: optional minus sign and digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def split_trimmed(col: Column, delimiter: str) -> Column:
@@ -36,4 +36,4 @@ def as_account_id(col: Column) -> Column:
 
 
 def all_digits(col: Column) -> Column:
-    return col.rlike(r"^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")

@@ -14,7 +14,7 @@ def words(text):
     Trailing empty pieces are dropped, leading and inner ones are the empty word; a
     non-empty text of only spaces has no words, an empty text is one empty word.
     """
-    only_spaces = text.rlike("^ +$")
+    only_spaces = (text != "") & (F.rtrim(text) == "")
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(split_trimmed(text, " "))
 
 

@@ -39,6 +39,11 @@ TAKEOVER_WEIGHTS = {
 AUTOMATION_AGENTS = ("curl/", "python-requests/", "Go-http-client/", "okhttp/")
 
 
+def _seconds(epoch):
+    """Epoch seconds of a time that some producers write in milliseconds."""
+    return F.when(epoch > 10**11, F.floor(epoch / 1000)).otherwise(epoch)
+
+
 def _events(raw: DataFrame, kinds) -> DataFrame:
     ev = typed_events_full(raw, kinds)
     v = F.col("payload_v")
@@ -47,8 +52,8 @@ def _events(raw: DataFrame, kinds) -> DataFrame:
         v_text(v, "event_info.ip").alias("ip"), v_text(v, "event_info.ua").alias("ua"),
         v_text(v, "event_info.city").alias("city"), v_text(v, "account.country").alias("country"),
         v_text(v, "signup.flow").alias("flow"),
-        F.try_variant_get(v, "$.account.time_created", "bigint").alias("created_s"),
-        F.try_variant_get(v, "$.account.last_time_opened", "bigint").alias("last_opened_s"),
+        _seconds(F.try_variant_get(v, "$.account.time_created", "bigint")).alias("created_s"),
+        _seconds(F.try_variant_get(v, "$.account.last_time_opened", "bigint")).alias("last_opened_s"),
         v_number(v, "riskResult.score").alias("upstream_score"))
 
 
@@ -144,7 +149,7 @@ def signup_fingerprints(signups: DataFrame, burst_s: int = BURST_S) -> DataFrame
     return signups.select("account_id", F.explode(fps).alias("fp")).distinct()
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph ``(account_id, fp)`` as ``(account_id, group_id)``.
 
     Each round, every fingerprint takes the smallest label of its accounts and every
@@ -153,11 +158,10 @@ def connected_groups(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     then every account jumps to its label's own label, which halves distances so a long
     chain settles in a logarithmic number of rounds.  Rounds stop when no label changes;
     labels are checkpointed each round so the plan does not grow.  ``group_id`` is the
-    smallest account id of the component.  Not converging within ``max_rounds`` is an
-    error rather than a partial answer.
+    smallest account id of the component.
     """
     labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id"))
-    for _ in range(max_rounds):
+    while True:
         fp_label = edges.join(labels, "account_id").groupBy("fp").agg(F.min("label").alias("fl"))
         hooked = (edges.join(fp_label, "fp").groupBy("account_id").agg(F.min("fl").alias("nl"))
                   .join(labels, "account_id")
@@ -170,10 +174,9 @@ def connected_groups(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new.select("account_id", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"signup groups did not converge within {max_rounds} rounds")
 
 
-def sybil_signup_clusters(raw: DataFrame, min_size: int = 2, max_rounds: int = 200) -> DataFrame:
+def sybil_signup_clusters(raw: DataFrame, min_size: int = 2) -> DataFrame:
     """Groups of at least ``min_size`` accounts whose signups share fingerprints.
 
     One row per account in such a group: group_id, account_id, the group's size, its
@@ -181,7 +184,7 @@ def sybil_signup_clusters(raw: DataFrame, min_size: int = 2, max_rounds: int = 2
     """
     signups = _events(raw, ("signup",))
     edges = signup_fingerprints(signups).checkpoint()
-    groups = connected_groups(edges, max_rounds)
+    groups = connected_groups(edges)
     per_fp = edges.groupBy("fp").agg(F.count(F.lit(1)).alias("fp_accounts"))
     shared = (edges.join(per_fp.where(F.col("fp_accounts") > 1), "fp")
               .groupBy("account_id").agg(F.array_sort(F.collect_set("fp")).alias("shared")))

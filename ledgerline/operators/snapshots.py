@@ -97,8 +97,16 @@ def accumulate(old: DataFrame, cur: DataFrame, prefer: str = "old") -> DataFrame
     return j.select(F.coalesce("_oid", "_cid").alias("id"), value.alias("value"))
 
 
-def layer_on(snap: DataFrame, layer: str, date) -> DataFrame:
-    return snap.where((F.col("layer") == layer) & (F.col("snapshot_date") == F.lit(date))).select("id", "value")
+def lines_on(lines: DataFrame, layer: str, date: dt.date) -> DataFrame:
+    """Lines of one snapshot.  The folder name is tested as plain text too, which Parquet scans can
+    use to skip the other dates."""
+    return (with_folder(lines.where(F.col("file_path").contains(f"/{layer}/{date}/")))
+            .where((F.col("layer") == layer) & (F.col("snapshot_date") == F.lit(date))).select(lines.columns))
+
+
+def snapshot_on(lines: DataFrame, layer: str, date: dt.date) -> DataFrame:
+    """Good lines of one snapshot as (id, value)."""
+    return read_snapshot(lines_on(lines, layer, date)).select("id", "value")
 
 
 def date_steps(snap: DataFrame, layer: str = "daily") -> DataFrame:
@@ -121,13 +129,11 @@ def backfill(snap: DataFrame, start_layer: str = "snowball", start_date=None,
     The rows are shuffled once, by id; every later aggregation, window and join is keyed
     by id (or by id and date) and reuses that partitioning.
 
-    Returns ``(snapshot_date, id, value)`` with one row per row of every cumulative.
+    Without a ``start_date`` the fold starts from nothing.  Returns ``(snapshot_date, id, value)`` with one row per row of every cumulative.
     """
     steps = date_steps(snap, layer)
     n_steps = F.lit(steps.agg(F.max("step")).first()[0] or 0)
-    start = snap.where(F.col("layer") == start_layer)
-    if start_date is not None:
-        start = start.where(F.col("snapshot_date") == F.lit(start_date))
+    start = snap.where((F.col("layer") == start_layer) & (F.col("snapshot_date") == F.lit(start_date)))
     rows = (start.select("id", "value", F.lit(0).alias("step"))
             .unionByName(snap.where(F.col("layer") == layer)
                          .join(F.broadcast(steps), "snapshot_date")

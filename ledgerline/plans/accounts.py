@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import accounts as ac
 from ..session import new_run_dir
@@ -54,8 +55,8 @@ def signup_login_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def signup_login_matcher(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The matching job: writes matches (latest per account) and the pending signups left.
 
-    Consumed pending signups are absent from the new pending table, and unmatched logins
-    are dropped.  Returns the matches as written.
+    Consumed pending signups become delete requests for the store, so that a later run does not match
+    them again; unmatched logins are dropped.  Returns the matches as written.
     """
     out = out_dir or new_run_dir(spark, "signup_login_matcher")
     # one row per (bucket, account, kind): written once, read by both outputs below
@@ -66,8 +67,11 @@ def signup_login_matcher(spark: SparkSession, base_dir: str, out_dir: str | None
     matches = spark.read.parquet(f"{out}/matches")
     version_ms = int(time.time() * 1000)
     ac.match_cells(matches, version_ms).write.mode("errorifexists").parquet(f"{out}/match_cells")
-    ac.pending_cells(ac.pending_signups_after(latest, pending), version_ms) \
-        .write.mode("errorifexists").parquet(f"{out}/pending_cells")
+    left = ac.pending_signups_after(latest, pending)
+    ac.pending_cells(left, version_ms).write.mode("errorifexists").parquet(f"{out}/pending_cells")
+    consumed = ac.pending_cells(pending.join(left, "account_id", "left_anti"), version_ms)
+    (consumed.select("row_key", "family", "qualifier", F.lit("delete").alias("op"))
+     .write.mode("errorifexists").parquet(f"{out}/pending_deletes"))
     return matches
 
 

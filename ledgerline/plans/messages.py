@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, login_age as la
 from ..session import new_run_dir
+from ..sources.messages import RECORD_COLUMNS
 from ..sources.tables import read_table
 
 
@@ -118,8 +119,8 @@ def message_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bag union of the topic as read from each source cluster, tagged by source."""
-    from ..sources.messages import union_sources as union
-    raw = _raw(spark, base_dir)
-    sources = {c: raw.where(F.col("cluster") == c) for c in ("a", "b")}
-    return union(sources)
+    """Bag union of the topic as read from each source cluster, tagged by source.
+
+    The table holds the records of all clusters already, so their union is one scan of it.
+    """
+    return _raw(spark, base_dir).select(F.col("cluster").alias("source"), *RECORD_COLUMNS)

@@ -39,14 +39,9 @@ def previous_date(spark: SparkSession, lines: DataFrame, day: dt.date, layer: st
 def inputs(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DATE):
     """``(old, cur)`` for ``day``: the previous snowball snapshot and the day's snapshot."""
     lines = _lines(spark, base_dir)
-    snap = sn.read_snapshot(lines)
     prev = previous_date(spark, lines, day, "snowball")
-    cur = sn.layer_on(snap, "daily", day)
-    if prev is None:
-        old = cur.limit(0)
-    else:
-        old = sn.layer_on(snap, "snowball", prev)
-    return old, cur
+    cur = sn.snapshot_on(lines, "daily", day)
+    return cur.limit(0) if prev is None else sn.snapshot_on(lines, "snowball", prev), cur
 
 
 def read_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,8 +87,7 @@ def bootstrap_snapshot(spark: SparkSession, base_dir: str, day: dt.date = DEFAUL
                        out_base: str | None = None) -> DataFrame:
     """First run: copy the day's lines unchanged into the cumulative folder, gzip."""
     out = out_base or new_run_dir(spark, "bootstrap_snapshot")
-    lines = sn.with_folder(_lines(spark, base_dir))
-    day_lines = lines.where((F.col("layer") == "daily") & (F.col("snapshot_date") == F.lit(day)))
+    day_lines = sn.lines_on(_lines(spark, base_dir), "daily", day)
     folder = sn.folder_for(out, day)
     write_lines(spark, day_lines.select("line"), folder)
     return read_lines(spark, folder).select("line")
@@ -117,16 +111,15 @@ def daily_snapshot_accumulate(spark: SparkSession, base_dir: str, day: dt.date =
     """
     out = out_base or new_run_dir(spark, "daily_snapshot_accumulate")
     lines = _lines(spark, base_dir)
-    snap = sn.read_snapshot(lines)
     prev = previous_date(spark, lines, day, "snowball")
-    cur = sn.layer_on(snap, "daily", day)
-    merged = cur if prev is None else sn.accumulate(sn.layer_on(snap, "snowball", prev), cur, "old")
+    cur = sn.snapshot_on(lines, "daily", day)
+    merged = cur if prev is None else sn.accumulate(sn.snapshot_on(lines, "snowball", prev), cur, "old")
     sorted_rows = sn.sort_snapshot(merged)
     folder = sn.folder_for(f"{out}/snowball", day)
     write_lines(spark, sn.lines_of(sorted_rows), folder)
-    used = sn.with_folder(lines).where(
-        ((F.col("layer") == "daily") & (F.col("snapshot_date") == F.lit(day)))
-        | ((F.col("layer") == "snowball") & (F.col("snapshot_date") == F.lit(prev))))
+    used = sn.lines_on(lines, "daily", day)
+    if prev is not None:
+        used = used.unionByName(sn.lines_on(lines, "snowball", prev))
     sn.snapshot_line_rejects(used.select("file_path", "line")).write.mode("errorifexists").parquet(f"{out}/rejects")
     return sn.sort_snapshot(sn.rows_of(read_lines(spark, folder)))
 
@@ -136,7 +129,7 @@ def start_date(spark: SparkSession, lines: DataFrame) -> dt.date | None:
     first_daily = sn.snapshot_dates(lines, "daily").agg(F.min("snapshot_date")).first()[0]
     if first_daily is None:
         return None
-    return previous_date(spark, lines, first_daily + dt.timedelta(days=1), "snowball")
+    return previous_date(spark, lines, first_daily, "snowball")
 
 
 def snapshot_backfill(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,3 @@ def read_json_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
             .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
             .json(paths if isinstance(paths, str) else list(paths)))
 
-
-def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write a ``line`` column as plain text files, one JSON document per line."""
-    lines.select("line").write.mode("errorifexists").text(folder)

@@ -87,21 +87,12 @@ TEXT_HEAVY = {"raw_messages", "documents"}
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
-    Text-heavy tables are spread over the cluster's cores when the files give fewer
-    splits than there are cores (one large row group, a handful of files); a large
-    input already has more splits than cores and is read as it is, without a shuffle.
+    With the session setting ``ledgerline.spread`` = true, text-heavy tables are dealt out over
+    the cluster's cores first: for a few files of one large row group each.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    if name in TEXT_HEAVY:
-        df = spread(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions than that."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if name in TEXT_HEAVY and spark.conf.get("ledgerline.spread", "false") == "true":
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 

@@ -69,10 +69,10 @@ def test_backfill_equals_repeated_merge(spark, data_root):
     start = plan_snapshots.start_date(spark, lines)
     got = sorted((r.snapshot_date, r.id, r.value) for r in sn.backfill(snap, "snowball", start).collect())
     dates = sorted(r.snapshot_date for r in sn.snapshot_dates(lines, "daily").collect())
-    cumulative = sn.layer_on(snap, "snowball", start)
+    cumulative = sn.snapshot_on(lines, "snowball", start)
     want = []
     for d in dates:
-        cumulative = sn.accumulate(cumulative, sn.layer_on(snap, "daily", d), "old")
+        cumulative = sn.accumulate(cumulative, sn.snapshot_on(lines, "daily", d), "old")
         rows = cumulative.collect()
         want += [(d, r.id, r.value) for r in rows]
         cumulative = spark.createDataFrame(rows, "id string, value string")
