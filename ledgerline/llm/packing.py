@@ -20,11 +20,12 @@ from pyspark.sql import types as T
 from .text import slices
 
 END_OF_DOCUMENT = 2
-KNOWN_WORDS = 400_000  # words whose ids a task keeps in memory at most
+KNOWN_WORDS = 800_000  # words whose ids a task keeps in memory at most
 
 
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that treats blank-separated words on their own.
+    """Token ids of whole texts, packed as little-endian unsigned 32-bit numbers, for a tokenizer that
+    treats blank-separated words on their own.
 
     This holds for byte-pair tokenizers that mark word ends with ``</w>`` and drop white space.
     Ids of words are kept, as most words come again; plain new words are encoded together without
@@ -43,42 +44,50 @@ class WordEncoder:
         vocabulary = self.full.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        plain: dict[str, list[tuple[bytes, str]]] = {}
+        known, plain, variants = self.known, {}, []
         for word in words:
             text = word.decode("utf-8")
             core = text.rstrip(".,")
             if core.isalpha() and "Σ" not in core and (core.isascii() or unicodedata.is_normalized("NFC", core)):
-                plain.setdefault(core.lower(), []).append((word, text[len(core):]))
+                key = (lower := core.lower()).encode("utf-8")
+                if key not in known:
+                    plain[key] = lower
+                if key != word:
+                    variants.append((word, key, text[len(core):]))
             else:
-                self.known[word] = self.full.encode(text, add_special_tokens=False).ids
-        cores = list(plain)
+                known[word] = self.encode_fully(text)
+        keys, cores = list(plain), list(plain.values())
         blocks = [" ".join(cores[i:i + 200]) for i in range(0, len(cores), 200)]
         encoded = self.plain.encode_batch_fast(blocks, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int64)
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-        ids, start = ids.tolist(), 0
-        for core, end in zip(cores, ends, strict=True):
-            for word, rest in plain[core]:
-                self.known[word] = ids[start:end] + (self.mark(rest) if rest else [])
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        data, start = ids.astype("<u4").tobytes(), 0
+        for key, end in zip(keys, ends, strict=True):
+            known[key] = data[start:end]
             start = end
+        for word, key, rest in variants:
+            known[word] = known[key] + self.mark(rest) if rest else known[key]
 
-    def mark(self, text: str) -> list[int]:
+    def encode_fully(self, text: str) -> bytes:
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def mark(self, text: str) -> bytes:
         key = text.encode()
         if key not in self.known:
-            self.known[key] = self.full.encode(text, add_special_tokens=False).ids
+            self.known[key] = self.encode_fully(text)
         return self.known[key]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {}
             new = set(chain.from_iterable(split))
         self.learn(new)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), "<u4") for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def cut(tokens: int, longest: int) -> list[int]:
@@ -108,15 +117,14 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 4096) -> DataFrame:
         encoder = WordEncoder(tokenizer)
         for batch in slices(batches):
             row, starts, lengths, ids, totals = [], [], [], [], []
-            for k, found in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                found = np.append(found, np.array([END_OF_DOCUMENT], "<u4"))
-                data, at = found.tobytes(), 0
-                for length in cut(len(found), longest):
+            for k, data in enumerate(encoder.encode(batch.column(1).to_pylist())):
+                data, at = data + END_OF_DOCUMENT.to_bytes(4, "little"), 0
+                for length in cut(len(data) // 4, longest):
                     row.append(k)
                     starts.append(at)
                     lengths.append(length)
                     ids.append(data[4 * at:4 * (at + length)])
-                    totals.append(len(found))
+                    totals.append(len(data) // 4)
                     at += length
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int32())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
