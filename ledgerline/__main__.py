@@ -10,8 +10,11 @@ settings; on a cluster, pass ``--conf spark.checkpoint.dir=<shared folder>``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
+from collections.abc import Callable
+from typing import get_type_hints
 
 from .plans import accounts, messages, other, quality, risk, snapshots, store
 from .session import build_session
@@ -33,6 +36,22 @@ def available_jobs() -> dict:
     return found
 
 
+def job_settings(job: Callable, settings: list[str]) -> dict:
+    """Arguments of ``job`` from texts ``name=value``, converted to the types that it declares."""
+    kinds, given = get_type_hints(job), {}
+    for name, value in (s.split("=", 1) for s in settings):
+        if name not in inspect.signature(job).parameters or name in ("spark", "base_dir"):
+            raise ValueError(f"{job.__name__} has no setting {name!r}")
+        kind = kinds[name]
+        if kind is dt.date:
+            given[name] = dt.date.fromisoformat(value)
+        elif kind is bool:
+            given[name] = value.lower() == "true"
+        else:
+            given[name] = int(value) if kind in (int, int | None) else value
+    return given
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerline", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -41,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
+    parser.add_argument("--set", action="append", default=[], dest="settings", metavar="NAME=VALUE",
+                        help="setting of the job, such as day=2024-01-08 or period_s=600")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -53,9 +74,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output_dir are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
+    try:
+        settings = job_settings(jobs[args.job], args.settings)
+    except ValueError as error:
+        parser.error(str(error))
     extra = dict(kv.split("=", 1) for kv in args.conf)
     spark = build_session(args.master, app_name=f"ledgerline-{args.job}", extra=extra)
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **settings)
     result.write.mode("errorifexists").format(args.format).save(args.output_dir)
     return 0
 

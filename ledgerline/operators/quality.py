@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import bucket_start, epoch_seconds
 from . import delivery as dl
-from .ingest import parse_envelopes, split_envelopes, with_event_time, with_payload
+from .ingest import envelope_columns, parse_envelopes, split_envelopes, with_event_time, with_payload
 
 HOUR_S = 3600
 
@@ -57,16 +57,12 @@ def redelivery_report(probe: DataFrame, interval_s: int = 2) -> DataFrame:
 def envelope_quality_by_source(raw: DataFrame) -> DataFrame:
     """Per cluster, topic and arrival hour: records, rejected envelopes by reason, unreadable
     publish times and payloads that fell back to text."""
-    s = split_envelopes(raw).withColumn("hour_s", bucket_start(epoch_seconds(F.col("arrival_ts")), HOUR_S))
-    totals = s.groupBy("cluster", "topic", "hour_s").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("reject_reason") == "field_count", 1)).alias("bad_field_count"),
-        F.count(F.when(F.col("reject_reason") == "short_payload", 1)).alias("short_payload"))
-    env = with_event_time(with_payload(parse_envelopes(raw)))
-    valid = (env.groupBy("cluster", "topic", bucket_start(epoch_seconds(F.col("arrival_ts")), HOUR_S).alias("hour_s"))
-             .agg(F.count(F.when(F.col("published_s").isNull(), 1)).alias("bad_publish_time"),
-                  F.count(F.when(F.col("payload_text").isNotNull(), 1)).alias("text_payload")))
-    return (totals.join(valid, ["cluster", "topic", "hour_s"], "left")
-            .select("cluster", "topic", "hour_s", "records", "bad_field_count", "short_payload",
-                    F.coalesce("bad_publish_time", F.lit(0)).alias("bad_publish_time"),
-                    F.coalesce("text_payload", F.lit(0)).alias("text_payload")))
+    env = split_envelopes(raw).select("cluster", "topic", "arrival_ts", "reject_reason", *envelope_columns())
+    env = with_event_time(with_payload(env))
+    valid = F.col("reject_reason").isNull()
+    return (env.groupBy("cluster", "topic", bucket_start(epoch_seconds(F.col("arrival_ts")), HOUR_S).alias("hour_s"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(F.col("reject_reason") == "field_count", 1)).alias("bad_field_count"),
+                 F.count(F.when(F.col("reject_reason") == "short_payload", 1)).alias("short_payload"),
+                 F.count(F.when(valid & F.col("published_s").isNull(), 1)).alias("bad_publish_time"),
+                 F.count(F.when(valid & F.col("payload_text").isNotNull(), 1)).alias("text_payload")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import v_account_number, v_number, v_text
 from ..functions.timefmt import bucket_start
-from .ingest import parse_envelopes, typed_events_full, with_event_time, with_payload
+from .ingest import kind_of, parse_envelopes, typed_events_full, with_event_time, with_payload
 
 HOUR_S = 3600
 DAY_S = 86_400
@@ -44,11 +44,10 @@ def _seconds(epoch):
     return F.when(epoch > 10**11, F.floor(epoch / 1000)).otherwise(epoch)
 
 
-def _events(raw: DataFrame, kinds) -> DataFrame:
-    ev = typed_events_full(raw, kinds)
+def _account_fields(events: DataFrame) -> DataFrame:
     v = F.col("payload_v")
-    return ev.where(F.col("account_id").isNotNull() & F.col("published_s").isNotNull()).select(
-        "kind", "message_id", "account_id", "published_s",
+    return events.where(F.col("account_id").isNotNull() & F.col("published_s").isNotNull()).select(
+        "kind", "message_name", "message_id", "account_id", "published_s",
         v_text(v, "event_info.ip").alias("ip"), v_text(v, "event_info.ua").alias("ua"),
         v_text(v, "event_info.city").alias("city"), v_text(v, "account.country").alias("country"),
         v_text(v, "signup.flow").alias("flow"),
@@ -57,12 +56,13 @@ def _events(raw: DataFrame, kinds) -> DataFrame:
         v_number(v, "riskResult.score").alias("upstream_score"))
 
 
-def _rejected_logins(raw: DataFrame) -> DataFrame:
-    env = with_event_time(with_payload(parse_envelopes(raw)))
-    v = F.col("payload_v")
-    return (env.where(F.col("message_name") == REJECTED_LOGIN)
-            .select(v_account_number(v).alias("account_id"), "published_s")
-            .where(F.col("account_id").isNotNull() & F.col("published_s").isNotNull()))
+def login_history(raw: DataFrame) -> DataFrame:
+    """Logins, failed logins and credential changes, parsed once and kept at a checkpoint."""
+    kind = kind_of(F.col("msg_value"), ("login", *CREDENTIAL_CHANGES))
+    env = (parse_envelopes(raw.withColumn("kind", kind))
+           .where(F.col("kind").isNotNull() | (F.col("message_name") == REJECTED_LOGIN)))
+    env = with_event_time(with_payload(env)).withColumn("account_id", v_account_number(F.col("payload_v")))
+    return _account_fields(env).checkpoint()
 
 
 def account_takeover_scoring(raw: DataFrame, cells: DataFrame) -> DataFrame:
@@ -74,20 +74,18 @@ def account_takeover_scoring(raw: DataFrame, cells: DataFrame) -> DataFrame:
     user agent; an account dormant for 90 days or created less than a day ago; and the
     upstream risk score.  ``activity`` is the account's stored event counter, if any.
     """
-    logins = (_events(raw, ("login",))
-              .withColumn("hour_s", bucket_start(F.col("published_s"), HOUR_S)))
+    history = login_history(raw).withColumn("hour_s", bucket_start(F.col("published_s"), HOUR_S))
+    logins = history.where(F.col("kind") == "login")
     # address novelty from two small aggregates: first use of each (account, ip) and of each account
     first_ip = logins.groupBy("account_id", "ip").agg(F.min("published_s").alias("ip_first_s"))
     first_any = logins.groupBy("account_id").agg(F.min("published_s").alias("acct_first_s"))
     novelty = first_ip.join(first_any, "account_id")
-    fails = (_rejected_logins(raw)
-             .groupBy("account_id", bucket_start(F.col("published_s"), HOUR_S).alias("hour_s"))
-             .agg(F.count(F.lit(1)).alias("n_fail")))
+    fails = (history.where(F.col("message_name") == REJECTED_LOGIN)
+             .groupBy("account_id", "hour_s").agg(F.count(F.lit(1)).alias("n_fail")))
     fails_near = (fails.select("account_id", "hour_s", "n_fail")
                   .unionByName(fails.select("account_id", (F.col("hour_s") + HOUR_S).alias("hour_s"), "n_fail"))
                   .groupBy("account_id", "hour_s").agg(F.sum("n_fail").alias("recent_failures")))
-    changes = (_events(raw, CREDENTIAL_CHANGES)
-               .select("account_id", bucket_start(F.col("published_s"), HOUR_S).alias("hour_s")))
+    changes = history.where(F.col("kind").isin(*CREDENTIAL_CHANGES)).select("account_id", "hour_s")
     changes_near = (changes.unionByName(changes.select("account_id", (F.col("hour_s") - HOUR_S).alias("hour_s")))
                     .groupBy("account_id", "hour_s").agg(F.count(F.lit(1)).alias("n_changes")))
     activity = (cells.where((F.col("family") == "counter") & F.col("row_key").startswith("cnt:acct:"))
@@ -182,7 +180,7 @@ def sybil_signup_clusters(raw: DataFrame, min_size: int = 2) -> DataFrame:
     One row per account in such a group: group_id, account_id, the group's size, its
     first and last signup time, and the fingerprints the account shares with the group.
     """
-    signups = _events(raw, ("signup",))
+    signups = _account_fields(typed_events_full(raw, ("signup",)))
     edges = signup_fingerprints(signups).checkpoint()
     groups = connected_groups(edges)
     per_fp = edges.groupBy("fp").agg(F.count(F.lit(1)).alias("fp_accounts"))

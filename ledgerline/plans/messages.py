@@ -84,14 +84,16 @@ def login_age_monitor_result(spark: SparkSession, base_dir: str, interval_s: int
                                 interval_s, period_s)
 
 
-def login_age_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def login_age_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None, interval_s: int = 2,
+                      period_s: int = 120) -> DataFrame:
     """Flagship job: trailing mean login age continued from the store's totals.
 
     Writes the result and the store cells it produces (bucket totals and rounded mean
     keyed by bucket start in milliseconds) into a new folder, and returns the result.
     """
     out = out_dir or new_run_dir(spark, "login_age_monitor")
-    login_age_monitor_result(spark, base_dir).write.mode("errorifexists").parquet(f"{out}/result")
+    (login_age_monitor_result(spark, base_dir, interval_s, period_s)
+     .write.mode("errorifexists").parquet(f"{out}/result"))
     result = spark.read.parquet(f"{out}/result")
     version_ms = int(time.time() * 1000)
     la.monitor_cells(result, version_ms).write.mode("errorifexists").parquet(f"{out}/store_cells")

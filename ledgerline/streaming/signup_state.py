@@ -108,8 +108,7 @@ def make_matcher(interval_s: int):
         left = _settle([(b, by_bucket[b]) for b in rest], pending, account, False, out)
         if left is not None:
             out.append(("pending", account, left[1], left[0], None, False))
-        open_rows = {key_: v for key_, v in open_rows.items() if key_[0] in set(rest)}
-        items = sorted(open_rows.items())
+        items = sorted((key_, v) for key_, v in open_rows.items() if key_[0] + interval_s > watermark_s)
         state.update((frontier, pending is not None, pending[0] if pending else None,
                       pending[1] if pending else None,
                       [b for (b, _), _ in items], [k for (_, k), _ in items],
