@@ -41,6 +41,10 @@ def test_trailing_window_is_partitioned(spark, sf001):
     assert windows and all("], [_chunk" in line for line in windows)
 
 
+def test_envelope_health_reads_the_topic_once(spark, sf001):
+    assert plan_text(Q.envelope_quality_by_source(spark, sf001)).count("FileScan parquet") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = plan_text(S.scan_key_range(spark, sf001))
     assert "PushedFilters: [IsNotNull(family), IsNotNull(row_key), EqualTo(family,event_record)" in text
