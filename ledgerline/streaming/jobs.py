@@ -55,7 +55,7 @@ def read_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def tap_writer(stream: DataFrame, out: str, echo: bool = False):
-    """Every record of every micro-batch: printed by the executors (``echo``) and kept per micro-batch."""
+    """Every record of every micro-batch: printed to the executors' logs (``echo``) and kept per micro-batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         records = batch.select("msg_key", "msg_value")
         if echo:
