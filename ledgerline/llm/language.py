@@ -11,10 +11,11 @@ parse, so that numpy advances thousands of text blocks by one character at a tim
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .text import map_texts
@@ -121,28 +122,38 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
                          [float(np.log2(len(points[lang]) + 1)) for lang in languages], class_of, classes)
 
 
+def sample_texts(docs: DataFrame, documents: int, longest: int) -> DataFrame:
+    """At most ``documents`` different texts of each language in ``docs``: lang, place, text.
+
+    Each text falls into one of ``documents`` slots of its language by its hash, and the text with the
+    least place in the slot is taken.  Least places are combined on the executors, so what leaves a task
+    grows with the number of languages only.  A text of over ``longest`` characters is taken only if it
+    is the shortest of a language that has no shorter ones.
+    """
+    beyond = 1 << 62
+    size = F.length("text")
+    placed = docs.where("text is not null and lang is not null and text <> ''").select(
+        "lang", "text", F.pmod(F.crc32(F.encode("text", "UTF-8")), F.lit(documents)).alias("slot"),
+        F.when(size > longest, size + F.lit(beyond)).otherwise(F.shiftrightunsigned(F.xxhash64("text"), 2)).alias("place"))
+    least = placed.groupBy("lang", "slot").agg(F.min("place").alias("place"))
+    first = F.min("place").over(Window.partitionBy("lang"))
+    chosen = least.withColumn("first", first).where((F.col("place") < beyond) | (F.col("place") == F.col("first"))).drop("first")
+    return (placed.join(F.broadcast(chosen), ["lang", "slot", "place"])
+            .groupBy("lang", "slot", "place").agg(F.min("text").alias("text")).drop("slot"))
+
+
 def fit_languages(docs: DataFrame, documents_per_language: int = 60, characters: int = 20_000) -> LanguageModel:
     """Build the automata from ``docs`` (text, lang); rows without text or lang are skipped.
 
     Each language gives whole documents, at most ``documents_per_language`` and up to about
-    ``characters`` in all; the choice is by a hash of the text, among texts that fit the bound if
-    there are such.
+    ``characters`` in all, see :func:`sample_texts`; copies of a text count once.
     """
-    usable = docs.where("text is not null and lang is not null and text <> ''")
-    size = F.length("text")
-    order = F.struct((size > characters // 4).alias("long"), F.when(size > characters // 4, size).alias("size"),
-                     F.xxhash64("text").alias("hash"), F.col("text").alias("text"))
     samples: dict[str, list[str]] = {}
-    for lang in sorted(r.lang for r in usable.select("lang").distinct().collect()):
-        rows = (usable.where(F.col("lang") == lang).select(order.alias("o"))
-                .orderBy("o").limit(documents_per_language).select("o.text").collect())
-        taken, total = [], 0
-        for row in rows:
-            if taken and total + len(row.text) > characters:
-                break
-            taken.append(row.text)
-            total += len(row.text)
-        samples[lang] = taken
+    sizes: Counter[str] = Counter()
+    for row in sorted(sample_texts(docs, documents_per_language, characters // 4).collect()):
+        if row.lang not in samples or sizes[row.lang] + len(row.text) <= characters:
+            samples.setdefault(row.lang, []).append(row.text)
+            sizes[row.lang] += len(row.text)
     return build_model(samples)
 
 

@@ -34,6 +34,16 @@ def test_language_is_learned(spark, sf01):
     assert sum(r.lang_pred == lang[r.doc_id] for r in held) >= 0.98 * len(held)
 
 
+def test_language_samples_are_bounded_and_repeatable(spark):
+    rows = [("en", prose(i, 30)) for i in range(300)] + [("en", prose(1, 30))] * 50 + [("de", prose(9, 3000)), ("de", prose(8, 2000))]
+    docs = spark.createDataFrame(rows + [(None, "x"), ("fr", None), ("fr", "")], "lang string, text string")
+    found = sorted(language.sample_texts(docs, 20, 5000).collect())
+    assert found == sorted(language.sample_texts(docs.repartition(7), 20, 5000).collect())
+    english = [r.text for r in found if r.lang == "en"]
+    assert len(set(english)) == len(english) == 20
+    assert [r.text for r in found if r.lang != "en"] == [prose(8, 2000)]
+
+
 def test_rules_part_good_from_bad(spark, sf01, labels):
     found = [r for r in queries.quality_verdicts(spark, sf01).collect() if r.doc_id in labels and not r.base_failed]
     good = [r.kept for r in found if labels[r.doc_id].quality == 1]
