@@ -34,16 +34,26 @@ STORED_ORDER = -(1 << 62)
 MATCH_CHUNK_S = 86_400
 
 
-def account_events(raw: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Signups with the account's creation time and logins with their publish time."""
-    ev = typed_events_full(raw, ("signup", "login"), zone)
-    t = F.when(F.col("kind") == "signup", v_int_loose(F.col("payload_v"), "account.time_created")) \
-        .otherwise(F.col("published_s"))
-    return (ev.where(F.col("payload_json").isNotNull() & F.col("account_id").isNotNull())
+def narrow_events(raw: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Signups and logins with what the metrics need of them: ``time_created`` is the account's, and
+    ``decoded`` tells whether the payload is a record."""
+    return typed_events_full(raw, ("signup", "login"), zone).select(
+        "account_id", "kind", "published_s", v_int_loose(F.col("payload_v"), "account.time_created").alias("time_created"),
+        F.col("payload_json").isNotNull().alias("decoded"), *ARRIVAL_ORDER)
+
+
+def events_of_accounts(narrow: DataFrame) -> DataFrame:
+    """Of :func:`narrow_events`, those that can be matched, with the time that counts for their kind."""
+    t = F.when(F.col("kind") == "signup", F.col("time_created")).otherwise(F.col("published_s"))
+    return (narrow.where(F.col("decoded") & F.col("account_id").isNotNull())
             .withColumn("event_time_s", t)
             .where(F.col("event_time_s").isNotNull())
-            .select("account_id", "kind", "event_time_s", "published_s", "arrival_ts", "cluster",
-                    "topic", "kafka_partition", "kafka_offset"))
+            .select("account_id", "kind", "event_time_s", "published_s", *ARRIVAL_ORDER))
+
+
+def account_events(raw: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Signups with the account's creation time and logins with their publish time."""
+    return events_of_accounts(narrow_events(raw, zone))
 
 
 def latest_per_account(events: DataFrame, interval_s: int = 2) -> DataFrame:

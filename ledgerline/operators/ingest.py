@@ -91,9 +91,12 @@ def envelope_columns() -> list[Column]:
     return cols
 
 
-def parse_envelopes(raw: DataFrame) -> DataFrame:
-    """Valid envelopes as 12 named string columns plus position columns and arrival time."""
-    keep = [c for c in ("kind",) if c in raw.columns]
+def parse_envelopes(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Valid envelopes as 12 named string columns plus position columns and arrival time.
+
+    The columns ``keep`` of the raw records, and their ``kind`` if they have one, come first.
+    """
+    keep = [c for c in ("kind",) if c in raw.columns] + list(keep)
     return (split_envelopes(raw)
             .where(F.col("reject_reason").isNull())
             .select(*keep, *envelope_columns(), *POSITION_COLUMNS, "arrival_ts"))

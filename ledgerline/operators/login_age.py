@@ -152,7 +152,8 @@ def monitor_cells(result: DataFrame, version_ms, family: str = "event_record") -
     key = (F.col("bucket_s") * 1000).cast("string")
     cells = [("all_time", F.col("all_time").cast("string")),
              ("all_num", F.col("all_num").cast("string")),
-             ("avg_time", F.format_string("%.2f", F.col("avg_time")))]
+             # adding zero takes the sign off a negative zero
+             ("avg_time", F.format_string("%.2f", F.col("avg_time") + F.lit(0.0)))]
     parts = [result.select(key.alias("row_key"), F.lit(family).alias("family"),
                            F.lit(q).alias("qualifier"), F.lit(version_ms).cast("bigint").alias("version"),
                            v.alias("value"))

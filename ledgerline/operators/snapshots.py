@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import split_trimmed
+from ..functions.text import as_long, split_trimmed
 
 # `/<layer>/<yyyy-MM-dd>/` inside a snapshot file path.
 FOLDER_PATTERN = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -115,6 +115,36 @@ def date_steps(snap: DataFrame, layer: str = "daily") -> DataFrame:
     return dates.withColumn("step", F.row_number().over(Window.orderBy("snapshot_date")))
 
 
+# Parts of an attribute value, in order, and their types.
+ATTRIBUTES = {"status": "string", "tier": "bigint", "country": "string", "segment": "string",
+              "cards": "bigint", "banks": "bigint", "flag": "bigint", "since": "date"}
+
+
+def typed_attributes(value: Column) -> list[Column]:
+    """The parts of ``value`` by name; a part unfit for its type is null, and so are all parts of a value
+    that does not have as many as there are names."""
+    parts = F.split(value, r"\|", -1)
+    read = {"string": lambda part: part, "bigint": as_long,
+            "date": lambda part: F.when(part.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), part.try_cast("date"))}
+    return [F.when(F.size(parts) == len(ATTRIBUTES), read[kind](F.get(parts, i))).alias(name)
+            for i, (name, kind) in enumerate(ATTRIBUTES.items())]
+
+
+def attribute_history(snap: DataFrame, layer: str = "daily") -> DataFrame:
+    """One row per id, value and unbroken run of snapshots with that pair: valid_from, valid_to, typed parts.
+
+    ``valid_to`` is the first later snapshot date without the pair, null if the last snapshot has it.
+    """
+    steps = date_steps(snap, layer)
+    pairs = (snap.where(F.col("layer") == layer).join(F.broadcast(steps), "snapshot_date")
+             .select("id", "value", "step", "snapshot_date").distinct())
+    run = F.col("step") - F.row_number().over(Window.partitionBy("id", "value").orderBy("step"))
+    runs = (pairs.withColumn("run", run).groupBy("id", "value", "run")
+            .agg(F.min("snapshot_date").alias("valid_from"), (F.max("step") + 1).alias("step")))
+    return (runs.join(F.broadcast(steps.withColumnRenamed("snapshot_date", "valid_to")), "step", "left")
+            .select("id", "value", "valid_from", "valid_to", *typed_attributes(F.col("value"))))
+
+
 def backfill(snap: DataFrame, start_layer: str = "snowball", start_date=None,
              layer: str = "daily") -> DataFrame:
     """Cumulative snapshot of every ``layer`` date, folded in date order from a start.
