@@ -16,11 +16,11 @@ import sys
 from collections.abc import Callable
 from typing import get_type_hints
 
-from .plans import accounts, messages, other, quality, risk, snapshots, store
+from .plans import accounts, journeys, messages, nightly, other, quality, risk, snapshots, store
 from .session import build_session
 from .streaming import jobs as streams
 
-MODULES = [messages, accounts, snapshots, store, other, quality, risk, streams]
+MODULES = [messages, accounts, journeys, nightly, snapshots, store, other, quality, risk, streams]
 
 
 def available_jobs() -> dict:

@@ -126,3 +126,15 @@ def v_text_list(v: Column, path: str) -> Column:
 def top_level_keys(payload_json: Column) -> Column:
     """Top-level keys of a JSON object text, in order of appearance."""
     return F.json_object_keys(payload_json)
+
+
+def nesting_depth(json: Column) -> Column:
+    """How deep objects and lists are nested in a valid JSON text (0 for a scalar)."""
+    # without escaped characters, a text runs from quote to quote
+    brackets = F.regexp_replace(F.regexp_replace(json, r"\\.", ""), r'"[^"]*"|[^\[\]{}"]+', "")
+    step = lambda at, sign: F.when(sign.isin("{", "["), at["now"] + 1).otherwise(at["now"] - 1)
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("top"))
+    return F.when(brackets == "", 0).otherwise(F.aggregate(
+        F.split(brackets, ""), start,
+        lambda at, sign: F.struct(step(at, sign).alias("now"), F.greatest(at["top"], step(at, sign)).alias("top")),
+        lambda at: at["top"]))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payload import parse_object
+from ledgerline.functions.payload import nesting_depth, parse_object
 from ledgerline.functions.text import as_long
 from ledgerline.operators import counts, delivery, payloads, snapshots
 from ledgerline.plans import accounts, other
@@ -63,6 +63,18 @@ def test_integers_words_and_big_numbers(spark):
     assert {(r.path, r.value) for r in leaves} == {("a", "12345678901234567890123"), ("b", "1.0")}
 
 
+def test_payloads_of_any_depth_are_flattened(spark):
+    deep = '{"a":' * 30 + '[1,{"b":"}]{"},{},[[]]]' + "}" * 30
+    texts = [deep, r'{"q":"\\","r":"a\"{[","s":{"t":null}}', '{"e":{},"":{"x":true}}']
+    frame = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "message_id string, payload_json string")
+    assert [r[0] for r in frame.select(nesting_depth(F.col("payload_json"))).collect()] == [33, 2, 2]
+    leaves = payloads.flatten_payloads(spark, frame.withColumn("payload_v", parse_object(F.col("payload_json")))).collect()
+    assert spark.range(1).select(nesting_depth(F.lit(r'{"a":"\"{{{{"}'))).first()[0] == 1
+    path = ".".join("a" * 30)
+    assert {tuple(r) for r in leaves} == {("0", f"{path}[0]", "1"), ("0", f"{path}[1].b", "}]{"), ("1", "q", "\\"),
+                                          ("1", "r", 'a"{['), ("1", "s.t", ""), ("2", ".x", "true")}
+
+
 def test_profile_lines_that_are_not_objects(spark, scratch):
     lines = ['{"country":"DE","tier":2}', '[{"country":"DE"}]', '{"country":"FR"} junk', "  ", ""]
     spark.createDataFrame([("f", x) for x in lines], "file_path string, line string").write.parquet(f"{scratch}/profile_json.parquet")
