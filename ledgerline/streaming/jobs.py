@@ -24,11 +24,9 @@ from ..operators import delivery as dl
 from ..operators import ingest
 from ..operators import login_age as la
 from ..operators import store as st
-from ..functions.timefmt import bucket_start
-from ..session import new_run_dir
+from ..session import new_run_dir, path_exists
 from ..sources.tables import read_table, stream_table
-from . import signup_state
-from .runner import EPOCH, newest_per_key, read_epochs, run_until_caught_up, write_epoch
+from .runner import EPOCH, newest_per_key, read_epochs, run_until_caught_up, write_epoch, written_once
 
 LATENESS = "24 hours"
 DAY_S = 86_400
@@ -170,26 +168,20 @@ MEANS_DDL = ("bucket_s bigint, all_time bigint, all_num bigint, trailing_time bi
              "avg_time double")
 
 
-def _day_folders(spark: SparkSession, root: str, lo_s: int, hi_s: int) -> list[str]:
-    """Existing ``day=<n>`` folders of ``root`` for the days from ``lo_s`` to ``hi_s``."""
-    from ..session import path_exists
-    days = range(lo_s // DAY_S, hi_s // DAY_S + 1)
-    return [f"{root}/day={d}" for d in days if path_exists(spark, f"{root}/day={d}")]
-
-
 def trailing_login_age_writer(stream: DataFrame, stored: DataFrame, out: str, interval_s: int = 2,
                               period_s: int = 120):
     """Bucket totals kept in the state store; each micro-batch stores the updated totals and
-    recomputes the means of the buckets they can affect (``[updated, updated + period]``).
+    recomputes the means of the buckets they can affect.
 
-    Updated totals are stored under ``day=<bucket day>/epoch=<micro-batch>``, replacing only
-    this micro-batch's folders on a retry, and each micro-batch reads back only the day
-    folders its range touches, so the work per micro-batch does not grow with the stream's
-    history.
+    Time is cut into stretches of ``period_s``: an updated bucket affects its own stretch and the next one,
+    and their means need one more stretch before.  Updated totals are stored under
+    ``day=<bucket day>/epoch=<micro-batch>``, and each micro-batch reads back only the days of those
+    stretches, so its work follows its own updates, not the stream's history or the time between them.
     """
     totals = _login_totals_stream(stream, interval_s).select(
         F.unix_seconds(F.col("w.start")).alias("bucket_s"), "all_time", "all_num")
     spark = stream.sparkSession
+    stretch = F.floor(F.col("bucket_s") / period_s).cast("bigint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -199,24 +191,28 @@ def trailing_login_age_writer(stream: DataFrame, stored: DataFrame, out: str, in
             batch.unpersist()
 
     def _store_and_recompute(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min("bucket_s").alias("lo"), F.max("bucket_s").alias("hi")).first()
-        if span["lo"] is None:
-            return
-        lo, hi = int(span["lo"]), int(span["hi"])
         (batch.withColumn("day", F.floor(F.col("bucket_s") / DAY_S).cast("bigint"))
          .withColumn(EPOCH, F.lit(int(batch_id)).cast("bigint"))
          .repartition("day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", EPOCH).parquet(f"{out}/totals"))
-        folders = _day_folders(spark, f"{out}/totals", lo - period_s, hi + period_s)
-        near_rows = (spark.read.schema(f"{TOTALS_DDL}, {EPOCH} bigint").option("basePath", f"{out}/totals")
-                     .parquet(*folders)
-                     .where(F.col("bucket_s").between(lo - period_s, hi + period_s)))
-        fresh = newest_per_key(near_rows, ["bucket_s"], ["all_time", "all_num"])
-        near = stored.where(F.col("bucket_s").between(lo - period_s, hi + period_s))
-        means = (la.monitor_from_totals(fresh, near, period_s)
-                 .where(F.col("bucket_s").between(lo, hi + period_s)))
-        write_epoch(means, f"{out}/means", batch_id)
+        updated = batch.select(stretch.alias("s")).distinct()
+        affected = updated.select(F.explode(F.array("s", F.col("s") + 1)).alias("s")).distinct()
+        needed = updated.select(F.explode(F.array(F.col("s") - 1, "s", F.col("s") + 1)).alias("s")).distinct()
+        ends = F.array(F.col("s") * period_s, (F.col("s") + 1) * period_s - 1)
+        days = needed.select(F.explode(ends).alias("t")).select(F.floor(F.col("t") / DAY_S).alias("day")).distinct()
+        folders = [f"{out}/totals/day={r.day}" for r in days.collect()]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if not folders:
+            return
+
+        def within(rows: DataFrame, stretches: DataFrame) -> DataFrame:
+            return rows.withColumn("s", stretch).join(stretches, "s", "left_semi").drop("s")
+
+        rows = spark.read.schema(f"{TOTALS_DDL}, {EPOCH} bigint").option("basePath", f"{out}/totals").parquet(*folders)
+        fresh = newest_per_key(within(rows, needed), ["bucket_s"], ["all_time", "all_num"])
+        means = la.monitor_from_totals(fresh, within(stored, needed), period_s)
+        write_epoch(within(means, affected), f"{out}/means", batch_id)
     return totals.writeStream.outputMode("update").foreachBatch(sink)
 
 
@@ -226,7 +222,7 @@ def stream_trailing_login_age(spark: SparkSession, base_dir: str, out_dir: str |
     """Bucket totals and trailing means kept up to date per micro-batch, from stored history."""
     out = _out(spark, "stream_trailing_login_age", out_dir)
     stream = stream_table(spark, base_dir, "raw_messages", max_files_per_trigger)
-    stored = la.stored_totals(read_table(spark, base_dir, "store_cells"))
+    stored = written_once(la.stored_totals(read_table(spark, base_dir, "store_cells")), f"{out}/stored")
     run_until_caught_up(trailing_login_age_writer(stream, stored, out, interval_s, period_s),
                         f"{out}/checkpoint")
     rows = read_epochs(spark, f"{out}/means", MEANS_DDL)
@@ -289,53 +285,50 @@ def stream_delivery_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- signup-login matching
 
-EMITTED_DDL = ("record string, account_id decimal(20,0), bucket_s bigint, created_s bigint, login_s bigint, "
-               "settled boolean")
+LATEST_DDL = "bucket_s bigint, account_id decimal(20,0), kind string, time_s bigint"
 
 
-def signup_login_writer(stream: DataFrame, pending: DataFrame, out: str, interval_s: int = 2,
-                        lateness: str = LATENESS):
-    """Per-account matching state in the state store; every emission is kept per micro-batch."""
-    emitted = signup_state.matcher_stream(stream, pending, interval_s, lateness)
+def signup_login_writer(stream: DataFrame, out: str, interval_s: int = 2, lateness: str = LATENESS):
+    """The last signup and login of each account and bucket, kept in the state store.
+
+    State is keyed by bucket, account and kind: a new row costs the same however busy its account is, a busy
+    account is spread over tasks, and state goes once the watermark has passed its bucket.  Each
+    micro-batch stores the buckets that it changed; matches are read from them at any time with
+    :func:`signup_login_matches`.
+    """
+    events = ac.account_events(stream).withColumn("published_ts", F.timestamp_seconds("published_s"))
+    latest = (events.where(F.col("published_s").isNotNull()).withWatermark("published_ts", lateness)
+              .groupBy(_window_bucket(interval_s).alias("w"), "account_id", "kind")
+              .agg(F.max_by("event_time_s", F.struct(*ac.ARRIVAL_ORDER)).alias("time_s"))
+              .select(F.unix_seconds("w.start").alias("bucket_s"), "account_id", "kind", "time_s"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{out}/emitted", batch_id)
-    return emitted.writeStream.outputMode("append").foreachBatch(sink)
+        write_epoch(batch, f"{out}/latest", batch_id)
+    return latest.writeStream.outputMode("update").foreachBatch(sink)
 
 
-def _emissions(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """``(emitted, newest)``: all emitted records, and each account's newest emitting epoch."""
-    emitted = read_epochs(spark, f"{out}/emitted", EMITTED_DDL)
-    newest = emitted.where(F.col("record") == "mark").groupBy("account_id").agg(F.max("epoch").alias("epoch"))
-    return emitted, newest
+def _latest_and_pending(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    latest = newest_per_key(read_epochs(spark, f"{out}/latest", LATEST_DDL), ["bucket_s", "account_id", "kind"], ["time_s"])
+    return latest, spark.read.parquet(f"{out}/stored")
 
 
-def signup_login_matches(spark: SparkSession, out: str) -> DataFrame:
-    """Settled matches of every epoch plus the provisional ones of each account's newest emission."""
-    emitted, newest = _emissions(spark, out)
-    m = emitted.where(F.col("record") == "match")
-    settled = m.where(F.col("settled"))
-    provisional = m.where(~F.col("settled")).join(newest, ["account_id", "epoch"], "left_semi")
-    return settled.unionByName(provisional).select("account_id", "bucket_s", "created_s", "login_s")
+def signup_login_matches(spark: SparkSession, out: str, expire_s: int | None = None) -> DataFrame:
+    """Matches over all that the stream has stored.  With ``expire_s``, a signup that is older than that at
+    the login's bucket no longer matches."""
+    matches = ac.signup_login_matcher(*_latest_and_pending(spark, out))
+    return matches if expire_s is None else matches.where(F.col("bucket_s") - F.col("created_s") <= expire_s)
 
 
 def stream_signup_login(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Signup-login matches kept per account across micro-batches, from the store's pending signups."""
+                        max_files_per_trigger: int | None = None, expire_s: int | None = None) -> DataFrame:
+    """Signup-login matches across micro-batches, from the pending signups that the store held at first."""
     out = _out(spark, "stream_signup_login", out_dir)
     stream = stream_table(spark, base_dir, "raw_messages", max_files_per_trigger)
-    pending = ac.stored_pending(read_table(spark, base_dir, "store_cells"))
-    run_until_caught_up(signup_login_writer(stream, pending, out), f"{out}/checkpoint")
-    return signup_login_matches(spark, out)
-
-
-def stream_pending_signups(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """Pending signups after the stream: from each account's newest emission, plus stored
-    pending signups of accounts the stream never saw."""
-    emitted, newest = _emissions(spark, out)
-    left = (emitted.where(F.col("record") == "pending").join(newest, ["account_id", "epoch"], "left_semi")
-            .select("account_id", "created_s", F.col("bucket_s").alias("set_bucket_s")))
-    stored = ac.stored_pending(read_table(spark, base_dir, "store_cells"))
-    unseen = (stored.join(newest, "account_id", "left_anti")
-              .select("account_id", "created_s", F.lit(None).cast("bigint").alias("set_bucket_s")))
-    return left.unionByName(unseen)
+    written_once(ac.stored_pending(read_table(spark, base_dir, "store_cells")), f"{out}/stored")
+    run_until_caught_up(signup_login_writer(stream, out), f"{out}/checkpoint")
+    return signup_login_matches(spark, out, expire_s)
+
+
+def stream_pending_signups(spark: SparkSession, out: str) -> DataFrame:
+    """Signups still pending after all that the stream has stored."""
+    return ac.pending_signups_after(*_latest_and_pending(spark, out))

@@ -36,6 +36,16 @@ def write_epoch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{EPOCH}={int(batch_id)}")
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as the first run of a stream wrote it to ``path``; later runs read the same rows.
+
+    The micro-batches then read a finished table instead of computing ``df`` each time.
+    """
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All epochs of an output folder, with the ``epoch`` column (empty when none exist).
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from ledgerline.plans import accounts as A
 from ledgerline.plans import messages as M
 from ledgerline.plans import other as O
 from ledgerline.plans import store as S
+from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs as J
 
 STATIC = ["store_cells", "store_mutations", "probe_messages", "raw_messages"]
@@ -80,14 +82,25 @@ def test_restart_equals_batch(spark, sf001, table, order, stream_job, batch_job)
     same_rows(result, expected)
 
 
-def test_replayed_batch_adds_nothing(spark, sf001):
-    folder, files = split_folder(sf001, "probe_messages", "arrival_ts", 2)
+@pytest.mark.parametrize("job,table,order,twin", [
+    (J.stream_delivery_log, "probe_messages", "arrival_ts", O.delivery_records),
+    (J.tap_stream, "raw_messages", "arrival_ts", lambda spark, folder: read_table(spark, folder, "raw_messages").select("msg_key", "msg_value")),
+    (J.stream_tumbling_totals, "raw_messages", "arrival_ts", None)], ids=["delivery", "tap", "totals"])
+def test_replayed_batch_adds_nothing(spark, sf001, job, table, order, twin):
+    """The last micro-batch runs again, as after a stop between its output and its commit."""
+    folder, files = split_folder(sf001, table, order, 2)
     out = tempfile.mkdtemp(prefix="stream-out-")
     place(folder, files)
-    first = J.stream_delivery_log(spark, folder, out_dir=out).count()
-    # a second run over the same checkpoint finds nothing new and changes nothing
-    again = J.stream_delivery_log(spark, folder, out_dir=out).count()
-    assert first == again == O.delivery_records(spark, sf001).count()
+    first = Counter(map(tuple, job(spark, folder, out_dir=out, max_files_per_trigger=1).collect()))
+    commits = f"{out}/checkpoint/commits"
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    again = job(spark, folder, out_dir=out, max_files_per_trigger=1)
+    assert os.path.exists(f"{commits}/{last}")
+    assert Counter(map(tuple, again.collect())) == first
+    same_rows(again, twin(spark, sf001) if twin else J.stream_tumbling_totals(spark, sf001))
 
 
 def test_stream_pending_equals_batch(spark, sf001):
@@ -97,4 +110,4 @@ def test_stream_pending_equals_batch(spark, sf001):
     J.stream_signup_login(spark, folder, out_dir=out, max_files_per_trigger=1)
     place(folder, files[2:])
     J.stream_signup_login(spark, folder, out_dir=out, max_files_per_trigger=1)
-    same_rows(J.stream_pending_signups(spark, folder, out), A.pending_signups_after(spark, sf001))
+    same_rows(J.stream_pending_signups(spark, out), A.pending_signups_after(spark, sf001))
