@@ -103,23 +103,26 @@ def write_snapshot(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DA
 
 
 def daily_snapshot_accumulate(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DATE,
-                              out_base: str | None = None) -> DataFrame:
+                              out_base: str | None = None, previous: str | None = None) -> DataFrame:
     """The daily job: as-of lookup, merge (or bootstrap), sort by id, write, quarantine.
 
     Writes ``<out>/snowball/<day>/00`` (gzip lines in id order across part files) and
-    ``<out>/rejects`` (bad lines of the inputs); returns the sorted cumulative rows.
+    ``<out>/rejects`` (bad lines of the inputs); returns the sorted cumulative rows.  ``previous`` names
+    the snapshot folder that the run before wrote; by default the latest one in the table counts.
     """
     out = out_base or new_run_dir(spark, "daily_snapshot_accumulate")
     lines = _lines(spark, base_dir)
-    prev = previous_date(spark, lines, day, "snowball")
-    cur = sn.snapshot_on(lines, "daily", day)
-    merged = cur if prev is None else sn.accumulate(sn.snapshot_on(lines, "snowball", prev), cur, "old")
-    sorted_rows = sn.sort_snapshot(merged)
-    folder = sn.folder_for(f"{out}/snowball", day)
-    write_lines(spark, sn.lines_of(sorted_rows), folder)
-    used = sn.lines_on(lines, "daily", day)
-    if prev is not None:
+    cur, used = sn.snapshot_on(lines, "daily", day), sn.lines_on(lines, "daily", day)
+    prev = None if previous else previous_date(spark, lines, day, "snowball")
+    if previous:
+        merged = sn.accumulate(sn.rows_of(read_lines(spark, previous)), cur, "old")
+    elif prev is not None:
+        merged = sn.accumulate(sn.snapshot_on(lines, "snowball", prev), cur, "old")
         used = used.unionByName(sn.lines_on(lines, "snowball", prev))
+    else:
+        merged = cur
+    folder = sn.folder_for(f"{out}/snowball", day)
+    write_lines(spark, sn.lines_of(sn.sort_snapshot(merged)), folder)
     sn.snapshot_line_rejects(used.select("file_path", "line")).write.mode("errorifexists").parquet(f"{out}/rejects")
     return sn.sort_snapshot(sn.rows_of(read_lines(spark, folder)))
 

@@ -95,3 +95,12 @@ def test_the_backfill_starts_before_the_first_daily_date(spark):
                                   "file_path string, line string")
     assert snapshot_jobs.start_date(spark, lines) == dt.date(2023, 12, 25)
     assert snapshots.backfill(snapshots.read_snapshot(lines), "snowball", None).count() == 1
+
+
+def test_daily_runs_continue_from_each_other(spark, sf001, scratch):
+    backfill = snapshot_jobs.snapshot_backfill(spark, sf001)
+    first, second = [r[0] for r in backfill.select("snapshot_date").distinct().orderBy("snapshot_date").limit(2).collect()]
+    snapshot_jobs.daily_snapshot_accumulate(spark, sf001, first, f"{scratch}/1")
+    found = snapshot_jobs.daily_snapshot_accumulate(spark, sf001, second, f"{scratch}/2",
+                                                    previous=snapshots.folder_for(f"{scratch}/1/snowball", first))
+    assert rows(found) == rows(backfill.where(F.col("snapshot_date") == second).select("id", "value"))
