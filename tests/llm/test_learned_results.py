@@ -74,6 +74,13 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.drop_leaking_documents(docs, bench).count() == 210
 
 
+def test_passage_in_many_documents_is_found_in_each(spark):
+    items = [(i, prose(1000 + i, 40)) for i in range(5)]
+    rows = [(i, prose(i, 90) + (" " + items[0][1] if i % 4 == 0 else "") + " " + prose(600 + i, 90)) for i in range(400)]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, 0) for i in range(0, 400, 4)]
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_defined_results_for_odd_and_empty_tables(spark, rows):
     import os
