@@ -81,6 +81,16 @@ def test_passage_in_many_documents_is_found_in_each(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, 0) for i in range(0, 400, 4)]
 
 
+def test_short_benchmark_passages_match_word_for_word(spark):
+    items = [(1, "Glorp vintle?"), (2, "the of and to in is the of"), (3, prose(1003, 40))]
+    texts = [prose(1, 70) + " glorp vintle " + prose(2, 50), prose(3, 70) + " glorp the vintle", prose(4, 40) + " the of and to in is the of " + prose(5, 40),
+             "vintle " + prose(6, 40) + " glorp", "vintle"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.item_id != 2} == {(0, 1)}
+    assert (2, 2) in {(r.doc_id, r.item_id) for r in found}
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_defined_results_for_odd_and_empty_tables(spark, rows):
     import os
