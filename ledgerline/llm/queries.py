@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, licenses, line_templates, packing, quality_model, quality_rules, simhash, substring_dedup, toxicity
+from . import decontamination, language, licenses, line_templates, packing, quality_model, quality_rules, ranked_search, simhash, substring_dedup, toxicity, vector_codes
 from .text import fold_of, read_corpus
 
 
@@ -87,3 +87,15 @@ def texts_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """doc_id, text, n_lines, n_dropped: every document without its recurring lines."""
     found = line_templates.drop_recurring_lines(read_corpus(spark, base_dir))
     return found.select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def vector_codes_with_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """vec_id, code (16 hex digits), error, label_error, codebooks_sha256 of every usable vector."""
+    coded, books = vector_codes.compress_vectors(read_corpus(spark, base_dir, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """item_id, rank, doc_id, score: the 20 best documents for each benchmark item."""
+    return ranked_search.rank_documents(read_corpus(spark, base_dir), read_corpus(spark, base_dir, "benchmark"))
