@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, licenses, line_templates, packing, quality_model, quality_rules, ranked_search, simhash, substring_dedup, toxicity, vector_codes
+from . import decontamination, language, licenses, line_templates, packing, quality_model, quality_rules, ranked_search, simhash, substring_dedup, suffix_dedup, toxicity, vector_codes
 from .text import fold_of, read_corpus
 
 
@@ -99,3 +99,9 @@ def vector_codes_with_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """item_id, rank, doc_id, score: the 20 best documents for each benchmark item."""
     return ranked_search.rank_documents(read_corpus(spark, base_dir), read_corpus(spark, base_dir, "benchmark"))
+
+
+def texts_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256: every text without repeated strings of 50 bytes."""
+    found = suffix_dedup.remove_repeated_strings(read_corpus(spark, base_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
