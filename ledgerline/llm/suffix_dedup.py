@@ -6,10 +6,12 @@ documents are dealt into shards of a few megabytes, texts with a common line pre
 1. Each window has an anchor, the least hash among the short byte runs inside.  Equal windows have
    equal anchors, so only windows whose anchor occurs in several documents can be repeated.  Shards
    learn which of their anchors others have by merging sorted lists.
-2. Each shard sorts the suffixes of the text under such anchors.  Neighbours in this suffix array
-   with a long enough common prefix hold equal windows.  This settles repeats within the shard.
-3. Windows whose anchor other shards have are merged across shards: sorted lists again, cut into
-   ranges and looked up by binary search, which yields the smallest document id of each window.
+2. Neighbouring windows with one anchor form a block.  A block that another shard has as it is, in a
+   smaller document, is settled by its hash: most of a copied text.
+3. Each shard sorts the suffixes of the text in question.  Neighbours in this suffix array with a long
+   enough common prefix hold equal windows.  This settles repeats within the shard.
+4. Where other shards have an anchor in other surroundings, single windows are merged across shards:
+   sorted lists again, looked up by binary search, which yields each window's smallest document.
 """
 
 from __future__ import annotations
@@ -70,8 +72,22 @@ class Segment:
             self.anchor = anchors[self.start]
             use = (self.n > 0) & known[row[self.start]]
             self.start, self.n, self.anchor = self.start[use], self.n[use], self.anchor[use]
+            # a block has fewer windows than a window has bytes, so its ends tell all of it
+            cuts = -(-self.n // window)
+            part = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            self.start, self.anchor = np.repeat(self.start, cuts) + part * window, np.repeat(self.anchor, cuts)
+            self.n = np.minimum(np.repeat(self.n, cuts) - part * window, window)
         else:
             self.start, self.n, self.anchor = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        self.doc = ids[row[self.start]]
+
+    def window_keys(self, place: np.ndarray, window: int) -> np.ndarray:
+        words = words_at(self.data)
+        return mixed([words[place + k] for k in [*range(0, window - 8, 8), window - 8]])
+
+    def block_keys(self, use: np.ndarray, window: int) -> np.ndarray:
+        start, n = self.start[use], self.n[use]
+        return mixed([self.window_keys(start, window), self.window_keys(start + n - 1, window), n.astype(np.uint64)])
 
 
 def segments_of(shard: pa.Table, window: int):
@@ -91,20 +107,28 @@ def shard_bytes(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             ids.is_valid().to_numpy())
 
 
-def cut_at(keys: np.ndarray, ranges: int) -> list[int]:
-    """Where the ranges of equal width begin in sorted 64-bit ``keys``, and the end of the last."""
-    edges = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
-    return [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+def short_codes(anchors: np.ndarray, ranges: int) -> np.ndarray:
+    """Anchors cut to 32 bits beside those that tell the range (their number is a power of two).
+
+    Different anchors with one code are rare at any size, and only cost a comparison more.
+    """
+    return anchors >> np.uint64(33 - ranges.bit_length())
+
+
+def cut_at(sorted_range: np.ndarray) -> list[tuple[int, int, int]]:
+    """Range, first and last place of each range in a sorted list of range numbers."""
+    first = np.flatnonzero(np.concatenate([[True], sorted_range[1:] != sorted_range[:-1]])) if len(sorted_range) else np.zeros(0, np.int64)
+    edges = np.append(first, len(sorted_range)).tolist()
+    return list(zip(sorted_range[first].tolist(), edges, edges[1:]))
 
 
 def anchor_lists(shard: pa.Table, window: int, ranges: int) -> pa.Table:
     """The distinct anchors of a shard, sorted and cut into ranges."""
     rows = []
     for k, _, segment in segments_of(shard, window):
-        keys = np.unique(segment.anchor)
-        edges = cut_at(keys, ranges)
-        rows += [(shard.column("shard")[0].as_py(), k, r, keys[a:b].tobytes()) for r, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-    return table_of(rows, "shard segment range keys", [pa.int64(), pa.int32(), pa.int32(), pa.binary()])
+        codes = np.unique(short_codes(segment.anchor, ranges))
+        rows += [(shard.column("shard")[0].as_py(), k, r, codes[a:b].astype("<u4").tobytes()) for r, a, b in cut_at(codes >> np.uint64(32))]
+    return table_of(rows, "shard segment range codes", [pa.int64(), pa.int32(), pa.int32(), pa.binary()])
 
 
 def table_of(rows: list[tuple], names: str, kinds: list[pa.DataType]) -> pa.Table:
@@ -125,58 +149,113 @@ def found_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def common_anchors(lists: pa.Table) -> pa.Table:
     """Per list of one range, its anchors that another list has too."""
-    runs = numbers(lists.column("keys"), "<u8")
+    runs = numbers(lists.column("codes"), "<u4")
     merged = np.sort(np.concatenate(runs))
     common = merged[1:][merged[1:] == merged[:-1]]
     kept = [run[found_in(common, run)].tobytes() for run in runs]
-    return lists.select(["shard", "segment"]).append_column("keys", pa.array(kept, pa.binary()))
+    return lists.select(["shard", "segment", "range"]).append_column("codes", pa.array(kept, pa.binary()))
+
 
+def by_segment(notes: pa.Table) -> dict[int, list[dict]]:
+    found = {}
+    for note in notes.to_pylist():
+        found.setdefault(note["segment"], []).append(note)
+    return found
 
-def repeated_windows(segment: Segment, common: np.ndarray, window: int, ranges: int) -> list[tuple]:
+
+def block_lists(shard: pa.Table, notes: pa.Table, window: int, ranges: int) -> pa.Table:
+    """The distinct blocks whose anchor other shards have: code of the anchor, key, smallest document."""
+    rows, common = [], by_segment(notes)
+    for k, _, segment in segments_of(shard, window):
+        found = [np.frombuffer(n["codes"], "<u4").astype(np.uint64) + (np.uint64(n["range"]) << np.uint64(32)) for n in common.get(k, [])]
+        codes = short_codes(segment.anchor, ranges)
+        use = np.flatnonzero(found_in(np.sort(np.concatenate([np.zeros(0, np.uint64), *found])), codes))
+        keys, codes, docs = segment.block_keys(use, window), codes[use], segment.doc[use]
+        order = np.lexsort((docs, keys, codes))
+        keys, codes, docs = keys[order], codes[order], docs[order]
+        first = np.ones(len(keys), bool)
+        first[1:] = (keys[1:] != keys[:-1]) | (codes[1:] != codes[:-1])
+        keys, codes, docs = keys[first], codes[first], docs[first]
+        rows += [(shard.column("shard")[0].as_py(), k, r, codes[a:b].astype("<u4").tobytes(), keys[a:b].astype("<u8").tobytes(), docs[a:b].astype("<i8").tobytes())
+                 for r, a, b in cut_at(codes >> np.uint64(32))]
+    return table_of(rows, "shard segment range codes keys docs", [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 3])
+
+
+def common_blocks(lists: pa.Table) -> pa.Table:
+    """Per list of one range: keys of the blocks that stand in a smaller document outside, and its id; and
+    keys of the other blocks whose anchor also has other blocks."""
+    codes, keys, docs = (numbers(lists.column(c), kind) for c, kind in (("codes", "<u4"), ("keys", "<u8"), ("docs", "<i8")))
+    ends = np.cumsum([len(k) for k in keys])
+    code, key, doc = np.concatenate(codes), np.concatenate(keys), np.concatenate(docs)
+    order = np.lexsort((key, code))
+    new_code = np.flatnonzero(np.concatenate([[True], np.diff(code[order]) != 0]))
+    change = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (code[order][1:] != code[order][:-1])])
+    new_block = np.flatnonzero(change)
+    least, varied = np.empty_like(doc), np.empty(len(doc), bool)
+    least[order] = np.repeat(np.minimum.reduceat(doc[order], new_block), np.diff(np.append(new_block, len(doc))))
+    varied[order] = np.repeat(np.add.reduceat(change.astype(np.int64), new_code) > 1, np.diff(np.append(new_code, len(doc))))
+    rows = []
+    for a, b in zip([0, *ends], ends):
+        settled = least[a:b] < doc[a:b]
+        rows.append((key[a:b][settled].tobytes(), least[a:b][settled].tobytes(), key[a:b][varied[a:b] & ~settled].tobytes()))
+    settled, least, varied = zip(*rows)
+    out = lists.select(["shard", "segment"])
+    for name, column in (("settled", settled), ("docs", least), ("varied", varied)):
+        out = out.append_column(name, pa.array(column, pa.binary()))
+    return out
+
+
+def joined(notes: list[dict], name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join([n[name] for n in notes]), kind)
+
+
+def repeated_windows(segment: Segment, notes: list[dict], window: int, ranges: int) -> list[tuple]:
     """Equal windows of a segment: one row per range of their keys, and one for those settled here.
 
     Rows hold range, keys (hash of each distinct window that others may have), docs (its smallest id
-    here), sizes (its number of places) and places.  Range -1 holds the places of windows that a
-    smaller document of the segment has.
+    here), sizes (its number of places) and places.  Range -1 holds the places of windows that are known
+    to stand in a smaller document.
     """
+    known, outside, varied = joined(notes, "settled", "<u8"), joined(notes, "docs", "<i8"), np.sort(joined(notes, "varied", "<u8"))
+    order = np.argsort(known)
+    known, outside = known[order], outside[order]
+    keys = segment.block_keys(np.arange(len(segment.start)), window) if len(known) + len(varied) else np.zeros(len(segment.start), np.uint64)
+    settled = found_in(known, keys)
+    settled[settled] = outside[np.searchsorted(known, keys[settled])] < segment.doc[settled]
+    asking = found_in(varied, keys) | (found_in(known, keys) & ~settled)
     anchor, number = np.unique(segment.anchor, return_inverse=True)
     low, high = np.full(len(anchor), 2**63 - 1), np.full(len(anchor), -(2**63))
-    doc = segment.ids[segment.row[segment.start]]
-    np.minimum.at(low, number, doc)
-    np.maximum.at(high, number, doc)
-    outside = found_in(common, anchor)
-    use = (outside | (low < high))[number]
-    if not use.any():
-        return []
-    # 1 at the places of windows in question, 2 where others may have them; text reaches on to their ends
+    np.minimum.at(low, number, segment.doc)
+    np.maximum.at(high, number, segment.doc)
     length = len(segment.data) + 1
+    done = np.flatnonzero(spread(segment.start[settled], segment.start[settled] + segment.n[settled], length))
+    use = (asking | (low < high)[number]) & ~settled
+    if not use.any():
+        return [(-1, None, None, None, done.astype("<i4").tobytes())]
     start, end = segment.start[use], segment.start[use] + segment.n[use]
-    covered = spread(start, end + window - 1, length)
-    at = np.flatnonzero(covered)
-    asked = (spread(start, end, length) > 0)[at]
-    shared = (spread(*(x[outside[number[use]]] for x in (start, end)), length) > 0)[at]
+    at = np.flatnonzero(spread(start, end + window - 1, length))  # text reaches on to the windows' ends
+    wanted = (spread(start, end, length) > 0)[at]
+    shared = (spread(segment.start[asking], segment.start[asking] + segment.n[asking], length) > 0)[at]
     text = segment.data[at]
     order = suffix_array(text)
     group = np.cumsum(common_prefixes(text, order, window) < window)
-    order, group = order[asked[order]], group[asked[order]]
+    order, group = order[wanted[order]], group[wanted[order]]
     first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     sizes = np.diff(np.append(first, len(order)))
     place = at[order]
     docs = segment.ids[segment.row[place]]
     least = np.minimum.reduceat(docs, first)
-    rows = [(-1, None, None, None, np.sort(place[docs > np.repeat(least, sizes)]).astype("<i4").tobytes())]
-    ask = np.flatnonzero(shared[order[first]])
-    words = words_at(segment.data)
-    keys = mixed([words[place[first[ask]] + k] for k in [*range(0, window - 8, 8), window - 8]])
+    done = np.concatenate([done, place[docs > np.repeat(least, sizes)]])
+    rows = [(-1, None, None, None, np.sort(done).astype("<i4").tobytes())]
+    ask = np.flatnonzero(np.logical_or.reduceat(shared[order], first))
+    keys = segment.window_keys(place[first[ask]], window)
     by_key = np.argsort(keys)
     ask, keys = ask[by_key], keys[by_key]
-    edges = cut_at(keys, ranges)
-    for r, (a, b) in enumerate(zip(edges, edges[1:])):
-        if a < b:
-            n, begin = sizes[ask[a:b]], first[ask[a:b]]
-            members = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
-            rows.append((r, keys[a:b].tobytes(), least[ask[a:b]].astype("<i8").tobytes(), n.astype("<i4").tobytes(),
-                         place[members].astype("<i4").tobytes()))
+    for r, a, b in cut_at(short_codes(keys, ranges) >> np.uint64(32)):
+        n, begin = sizes[ask[a:b]], first[ask[a:b]]
+        members = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+        rows.append((r, keys[a:b].tobytes(), least[ask[a:b]].astype("<i8").tobytes(), n.astype("<i4").tobytes(),
+                     place[members].astype("<i4").tobytes()))
     return rows
 
 
@@ -244,7 +323,7 @@ def in_shards(docs: DataFrame) -> tuple[DataFrame, int]:
                    .groupBy("line").agg(F.sum("n").alias("n")), "text-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     large = sizes.where(F.col("n") > SPLIT_BYTES).select("line", F.ceil(F.col("n") / SPLIT_BYTES).alias("parts"))
-    buckets = max(spark.sparkContext.defaultParallelism, -(-total // BUCKET_BYTES))
+    buckets = 1 << (max(spark.sparkContext.defaultParallelism, total // BUCKET_BYTES) - 1).bit_length()
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
     shard = F.pmod(F.xxhash64("line", part), F.lit(max(1, total // SHARD_BYTES)))
     dealt = (texts.withColumn("line", line).join(F.broadcast(large), "line", "left")
@@ -267,24 +346,23 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     empty table gives no rows.  Other columns are left out.
     """
     texts, ranges = in_shards(docs)
-    lists = texts.groupBy("shard").applyInArrow(lambda t: anchor_lists(t, window, ranges), "shard long, segment int, range int, keys binary")
-    common = stored(lists.groupBy("range").applyInArrow(common_anchors, "shard long, segment int, keys binary"), "common-anchors")
+    shards, of = texts.groupBy("shard"), "shard long, segment int, "
+    anchors = shards.applyInArrow(lambda t: anchor_lists(t, window, ranges), of + "range int, codes binary")
+    common = anchors.groupBy("range").applyInArrow(common_anchors, of + "range int, codes binary")
+    blocks = shards.cogroup(common.groupBy("shard")).applyInArrow(
+        lambda t, n: block_lists(t, n, window, ranges), of + "range int, codes binary, keys binary, docs binary")
+    known = blocks.groupBy("range").applyInArrow(common_blocks, of + "settled binary, docs binary, varied binary")
+    names, kinds = "shard segment range keys docs sizes places", [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4]
 
     def compare(shard, notes):
-        if not shard.num_rows:
-            return table_of([], names, kinds)
-        keys = {}
-        for k, found in zip(notes.column("segment").to_pylist(), numbers(notes.column("keys"), "<u8")):
-            keys.setdefault(k, []).append(found)
-        rows = [(shard.column("shard")[0].as_py(), k, *r) for k, _, s in segments_of(shard, window)
-                for r in repeated_windows(s, np.sort(np.concatenate([np.zeros(0, np.uint64), *keys.get(k, [])])), window, ranges)]
-        return table_of(rows, names, kinds)
+        notes = by_segment(notes)
+        return table_of([(shard.column("shard")[0].as_py(), k, *r) for k, _, s in segments_of(shard, window)
+                         for r in repeated_windows(s, notes.get(k, []), window, ranges)], names, kinds)
 
-    names, kinds = "shard segment range keys docs sizes places", [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4]
-    found = stored(texts.groupBy("shard").cogroup(common.groupBy("shard")).applyInArrow(
-        compare, "shard long, segment int, range int, keys binary, docs binary, sizes binary, places binary"), "repeated-windows")
+    found = stored(shards.cogroup(known.groupBy("shard")).applyInArrow(
+        compare, of + "range int, keys binary, docs binary, sizes binary, places binary"), "repeated-windows")
     outside = (found.where("range >= 0").select("shard", "segment", "range", "keys", "docs").groupBy("range")
-               .applyInArrow(smallest_documents, "shard long, segment int, range int, windows binary, docs binary"))
+               .applyInArrow(smallest_documents, of + "range int, windows binary, docs binary"))
     notes = found.drop("keys", "docs").join(outside, ["shard", "segment", "range"], "left")
-    return texts.groupBy("shard").cogroup(notes.groupBy("shard")).applyInArrow(
+    return shards.cogroup(notes.groupBy("shard")).applyInArrow(
         lambda t, n: cut_texts(t, n, window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
