@@ -127,7 +127,7 @@ def anchor_lists(shard: pa.Table, window: int, ranges: int) -> pa.Table:
     rows = []
     for k, _, segment in segments_of(shard, window):
         codes = np.unique(short_codes(segment.anchor, ranges))
-        rows += [(shard.column("shard")[0].as_py(), k, r, codes[a:b].astype("<u4").tobytes()) for r, a, b in cut_at(codes >> np.uint64(32))]
+        rows += [(shard.column("shard")[0].as_py(), k, r, packed(codes[a:b], "<u4")) for r, a, b in cut_at(codes >> np.uint64(32))]
     return table_of(rows, "shard segment range codes", [pa.int64(), pa.int32(), pa.int32(), pa.binary()])
 
 
@@ -136,8 +136,17 @@ def table_of(rows: list[tuple], names: str, kinds: list[pa.DataType]) -> pa.Tabl
     return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names.split())
 
 
+def packed(values: np.ndarray, kind: str) -> bytes:
+    """Numbers as bytes, those of equal rank side by side: sorted or small ones then compress well."""
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def numbers(column, kind: str) -> list[np.ndarray]:
-    return [np.frombuffer(b, kind) for b in column.to_pylist()]
+    return [unpacked(b, kind) for b in column.to_pylist()]
 
 
 def found_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -152,7 +161,7 @@ def common_anchors(lists: pa.Table) -> pa.Table:
     runs = numbers(lists.column("codes"), "<u4")
     merged = np.sort(np.concatenate(runs))
     common = merged[1:][merged[1:] == merged[:-1]]
-    kept = [run[found_in(common, run)].tobytes() for run in runs]
+    kept = [packed(run[found_in(common, run)], "<u4") for run in runs]
     return lists.select(["shard", "segment", "range"]).append_column("codes", pa.array(kept, pa.binary()))
 
 
@@ -167,7 +176,7 @@ def block_lists(shard: pa.Table, notes: pa.Table, window: int, ranges: int) -> p
     """The distinct blocks whose anchor other shards have: code of the anchor, key, smallest document."""
     rows, common = [], by_segment(notes)
     for k, _, segment in segments_of(shard, window):
-        found = [np.frombuffer(n["codes"], "<u4").astype(np.uint64) + (np.uint64(n["range"]) << np.uint64(32)) for n in common.get(k, [])]
+        found = [unpacked(n["codes"], "<u4").astype(np.uint64) + (np.uint64(n["range"]) << np.uint64(32)) for n in common.get(k, [])]
         codes = short_codes(segment.anchor, ranges)
         use = np.flatnonzero(found_in(np.sort(np.concatenate([np.zeros(0, np.uint64), *found])), codes))
         keys, codes, docs = segment.block_keys(use, window), codes[use], segment.doc[use]
@@ -176,7 +185,7 @@ def block_lists(shard: pa.Table, notes: pa.Table, window: int, ranges: int) -> p
         first = np.ones(len(keys), bool)
         first[1:] = (keys[1:] != keys[:-1]) | (codes[1:] != codes[:-1])
         keys, codes, docs = keys[first], codes[first], docs[first]
-        rows += [(shard.column("shard")[0].as_py(), k, r, codes[a:b].astype("<u4").tobytes(), keys[a:b].astype("<u8").tobytes(), docs[a:b].astype("<i8").tobytes())
+        rows += [(shard.column("shard")[0].as_py(), k, r, packed(codes[a:b], "<u4"), packed(keys[a:b], "<u8"), packed(docs[a:b], "<i8"))
                  for r, a, b in cut_at(codes >> np.uint64(32))]
     return table_of(rows, "shard segment range codes keys docs", [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 3])
 
@@ -197,7 +206,7 @@ def common_blocks(lists: pa.Table) -> pa.Table:
     rows = []
     for a, b in zip([0, *ends], ends):
         settled = least[a:b] < doc[a:b]
-        rows.append((key[a:b][settled].tobytes(), least[a:b][settled].tobytes(), key[a:b][varied[a:b] & ~settled].tobytes()))
+        rows.append((packed(key[a:b][settled], "<u8"), packed(least[a:b][settled], "<i8"), packed(key[a:b][varied[a:b] & ~settled], "<u8")))
     settled, least, varied = zip(*rows)
     out = lists.select(["shard", "segment"])
     for name, column in (("settled", settled), ("docs", least), ("varied", varied)):
@@ -206,15 +215,16 @@ def common_blocks(lists: pa.Table) -> pa.Table:
 
 
 def joined(notes: list[dict], name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join([n[name] for n in notes]), kind)
+    return np.concatenate([np.zeros(0, kind), *[unpacked(n[name], kind) for n in notes if n[name]]])
 
 
 def repeated_windows(segment: Segment, notes: list[dict], window: int, ranges: int) -> list[tuple]:
-    """Equal windows of a segment: one row per range of their keys, and one for those settled here.
+    """Equal windows of a segment: one row per range of their keys, and one about their places.
 
-    Rows hold range, keys (hash of each distinct window that others may have), docs (its smallest id
-    here), sizes (its number of places) and places.  Range -1 holds the places of windows that are known
-    to stand in a smaller document.
+    The first holds keys (hash of each distinct window that others may have), docs (its smallest id here)
+    and windows (its number).  The other, of range -1, holds starts and ends of stretches of windows that
+    are known to stand in a smaller document, and for the windows that others may have, places and their
+    numbers in order of the text, as steps.
     """
     known, outside, varied = joined(notes, "settled", "<u8"), joined(notes, "docs", "<i8"), np.sort(joined(notes, "varied", "<u8"))
     order = np.argsort(known)
@@ -231,7 +241,7 @@ def repeated_windows(segment: Segment, notes: list[dict], window: int, ranges: i
     done = np.flatnonzero(spread(segment.start[settled], segment.start[settled] + segment.n[settled], length))
     use = (asking | (low < high)[number]) & ~settled
     if not use.any():
-        return [(-1, None, None, None, done.astype("<i4").tobytes())]
+        return [place_row(done)]
     start, end = segment.start[use], segment.start[use] + segment.n[use]
     at = np.flatnonzero(spread(start, end + window - 1, length))  # text reaches on to the windows' ends
     wanted = (spread(start, end, length) > 0)[at]
@@ -246,17 +256,29 @@ def repeated_windows(segment: Segment, notes: list[dict], window: int, ranges: i
     docs = segment.ids[segment.row[place]]
     least = np.minimum.reduceat(docs, first)
     done = np.concatenate([done, place[docs > np.repeat(least, sizes)]])
-    rows = [(-1, None, None, None, np.sort(done).astype("<i4").tobytes())]
-    ask = np.flatnonzero(np.logical_or.reduceat(shared[order], first))
-    keys = segment.window_keys(place[first[ask]], window)
+    ask = np.logical_or.reduceat(shared[order], first)
+    # number these windows by their first place, so that text in a row has numbers in a row
+    earliest = np.minimum.reduceat(place, first)
+    number = np.empty(len(first), np.int64)
+    by_place = np.flatnonzero(ask)[np.argsort(earliest[ask])]
+    number[by_place] = np.arange(len(by_place))
+    member = np.repeat(ask, sizes)
+    asked, numbered = place[member], np.repeat(number, sizes)[member]
+    in_text = np.argsort(asked)
+    keys = segment.window_keys(earliest[by_place], window)
     by_key = np.argsort(keys)
-    ask, keys = ask[by_key], keys[by_key]
-    for r, a, b in cut_at(short_codes(keys, ranges) >> np.uint64(32)):
-        n, begin = sizes[ask[a:b]], first[ask[a:b]]
-        members = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
-        rows.append((r, keys[a:b].tobytes(), least[ask[a:b]].astype("<i8").tobytes(), n.astype("<i4").tobytes(),
-                     place[members].astype("<i4").tobytes()))
-    return rows
+    keys, docs = keys[by_key], least[by_place][by_key]
+    return [place_row(done, asked[in_text], numbered[in_text])] + [
+        (r, packed(keys[a:b], "<u8"), packed(docs[a:b], "<i8"), packed(by_key[a:b], "<i4"), None, None, None)
+        for r, a, b in cut_at(short_codes(keys, ranges) >> np.uint64(32))]
+
+
+def place_row(done: np.ndarray, asked=np.zeros(0, np.int64), numbered=np.zeros(0, np.int64)) -> tuple:
+    done = np.unique(done)
+    first = np.flatnonzero(np.diff(done, prepend=-2) > 1)
+    last = np.append(first[1:], len(done))[:len(first)] - 1
+    return (-1, None, None, None, packed(np.stack([done[first], done[last] + 1]), "<i4"),
+            packed(np.diff(asked, prepend=0), "<i4"), packed(np.diff(numbered, prepend=0), "<i4"))
 
 
 def spread(start: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
@@ -273,28 +295,28 @@ def smallest_documents(lists: pa.Table) -> pa.Table:
     merged = keys[order]
     first = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
     merged, least = merged[first], np.minimum.reduceat(ids[order], first)
-    rows = []
-    for run, own in zip(runs, docs):
+    smaller, outside = [], []
+    for run, own, window in zip(runs, docs, numbers(lists.column("windows"), "<i4")):
         found = least[np.searchsorted(merged, run)]
-        smaller = np.flatnonzero(found < own)
-        rows.append((smaller.astype("<i4").tobytes(), found[smaller].astype("<i8").tobytes()))
-    index, outside = zip(*rows)
-    return (lists.select(["shard", "segment", "range"]).append_column("windows", pa.array(index, pa.binary()))
+        smaller.append(packed(window[found < own], "<i4"))
+        outside.append(packed(found[found < own], "<i8"))
+    return (lists.select(["shard", "segment"]).append_column("windows", pa.array(smaller, pa.binary()))
             .append_column("docs", pa.array(outside, pa.binary())))
 
 
 def covered_bytes(data: np.ndarray, row: np.ndarray, ids: np.ndarray, notes: pa.Table, window: int) -> np.ndarray:
     """Which bytes of a shard lie in a window that a smaller document has."""
-    starts = [np.zeros(0, np.int64)]
-    for note in notes.to_pylist():
-        place = np.frombuffer(note["places"], "<i4") + note["segment"] * SEGMENT_BYTES
-        if note["range"] >= 0:
-            least = np.full(len(note["sizes"]) // 4, 2**63 - 1)
-            least[np.frombuffer(note["windows"] or b"", "<i4")] = np.frombuffer(note["docs"] or b"", "<i8")
-            place = place[ids[row[place]] > np.repeat(least, np.frombuffer(note["sizes"], "<i4"))]
-        starts.append(place)
-    start = np.concatenate(starts)
-    return spread(start, start + window, len(data) + 1) > 0
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k, found in by_segment(notes).items():
+        known = joined(found, "known", "<i4").reshape(2, -1) + k * SEGMENT_BYTES
+        place, number = (np.cumsum(joined(found, name, "<i4").astype(np.int64)) for name in ("places", "numbers"))
+        place += k * SEGMENT_BYTES
+        least = np.full(number.max(initial=-1) + 1, 2**63 - 1)
+        least[joined(found, "windows", "<i4")] = joined(found, "docs", "<i8")
+        place = place[ids[row[place]] > least[number]]
+        starts += [known[0], place]
+        ends += [known[1], place + 1]
+    return spread(np.concatenate(starts), np.concatenate(ends) + window - 1, len(data) + 1) > 0
 
 
 def cut_texts(shard: pa.Table, notes: pa.Table, window: int) -> pa.Table:
@@ -330,7 +352,7 @@ def in_shards(docs: DataFrame) -> tuple[DataFrame, int]:
              .select(shard.alias("shard"), "doc_id", F.col("text").cast("binary").alias("text")))
     name = f"text_shards_{uuid.uuid4().hex}"
     (dealt.repartition(buckets, "shard").write.bucketBy(buckets, "shard").sortBy("shard")
-     .option("path", new_run_dir(spark, "text-shards")).saveAsTable(name))
+     .option("compression", "zstd").option("path", new_run_dir(spark, "text-shards")).saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # leaves the catalog only; the files are read from here on
     return table, buckets
@@ -352,7 +374,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     blocks = shards.cogroup(common.groupBy("shard")).applyInArrow(
         lambda t, n: block_lists(t, n, window, ranges), of + "range int, codes binary, keys binary, docs binary")
     known = blocks.groupBy("range").applyInArrow(common_blocks, of + "settled binary, docs binary, varied binary")
-    names, kinds = "shard segment range keys docs sizes places", [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    names, kinds = "shard segment range keys docs windows known places numbers", [pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 6]
 
     def compare(shard, notes):
         notes = by_segment(notes)
@@ -360,9 +382,10 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                          for r in repeated_windows(s, notes.get(k, []), window, ranges)], names, kinds)
 
     found = stored(shards.cogroup(known.groupBy("shard")).applyInArrow(
-        compare, of + "range int, keys binary, docs binary, sizes binary, places binary"), "repeated-windows")
-    outside = (found.where("range >= 0").select("shard", "segment", "range", "keys", "docs").groupBy("range")
-               .applyInArrow(smallest_documents, of + "range int, windows binary, docs binary"))
-    notes = found.drop("keys", "docs").join(outside, ["shard", "segment", "range"], "left")
+        compare, of + "range int, keys binary, docs binary, windows binary, known binary, places binary, numbers binary"), "repeated-windows")
+    outside = (found.where("range >= 0").select("shard", "segment", "range", "keys", "docs", "windows").groupBy("range")
+               .applyInArrow(smallest_documents, of + "windows binary, docs binary"))
+    notes = (found.where("range < 0").select("shard", "segment", "known", "places", "numbers")
+             .unionByName(outside, allowMissingColumns=True))
     return shards.cogroup(notes.groupBy("shard")).applyInArrow(
         lambda t, n: cut_texts(t, n, window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
