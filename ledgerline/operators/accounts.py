@@ -105,7 +105,10 @@ def lookup_pending(latest: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def _state_events(latest: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(own_matches, state_events)``: in-bucket matches and the single-kind buckets."""
+    """``(own_matches, state_events)``: in-bucket matches and the single-kind buckets.
+
+    ``pending`` may tell the bucket of each signup in ``set_bucket_s``.
+    """
     pairs = bucket_pairs(latest)
     own = (pairs.where((F.col("has_signup") == 1) & (F.col("has_login") == 1))
            .select("account_id", "bucket_s", F.col("signup_s").alias("created_s"), "login_s"))
@@ -114,7 +117,8 @@ def _state_events(latest: DataFrame, pending: DataFrame) -> tuple[DataFrame, Dat
                       F.when(F.col("has_signup") == 1, F.lit("S")).otherwise(F.lit("L")).alias("state"),
                       F.when(F.col("has_signup") == 1, F.col("signup_s")).otherwise(F.col("login_s")).alias("t")))
     initial = pending.select("account_id", F.lit(STORED_ORDER).cast("bigint").alias("_order"),
-                             F.lit(None).cast("bigint").alias("set_bucket_s"), F.lit("S").alias("state"),
+                             (F.col("set_bucket_s") if "set_bucket_s" in pending.columns else F.lit(None).cast("bigint")).alias("set_bucket_s"),
+                             F.lit("S").alias("state"),
                              F.col("created_s").alias("t"))
     return own, single.unionByName(initial)
 

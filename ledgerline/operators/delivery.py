@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.text import split_trimmed
 from ..functions.timefmt import bucket_index
 
-DELIVERY_COLUMNS = ["row_key", "channel", "value", "batch_id"]
+DELIVERY_DDL = "row_key string, channel string, value string, batch_id bigint"
+REJECTS_DDL = "batch_id bigint, kafka_partition int, kafka_offset bigint, msg_value string"
+COUNTS_DDL = "batch_id bigint, n bigint"
 
 
 def with_batch(probe: DataFrame, interval_s: int = 2) -> DataFrame:

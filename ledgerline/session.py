@@ -93,13 +93,22 @@ def local_path(path: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system so any scheme works."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right under ``path``; none if it does not exist."""
+    fs, jpath = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 __all__ = ["RECOMMENDED_CONF", "TARGET_PARTITION_BYTES", "sizing_for", "build_session", "checkpoint_base", "new_run_dir",
-           "local_path", "path_exists"]
+           "local_path", "path_exists", "list_names"]

@@ -24,12 +24,12 @@ from ..operators import delivery as dl
 from ..operators import ingest
 from ..operators import login_age as la
 from ..operators import store as st
-from ..session import new_run_dir, path_exists
+from ..session import new_run_dir
 from ..sources.tables import read_table, stream_table
-from .runner import EPOCH, newest_per_key, read_epochs, run_until_caught_up, write_epoch, written_once
+from . import matching
+from .runner import newest_per_key, read_epochs, run_until_caught_up, state_store, write_epoch, written_once
 
 LATENESS = "24 hours"
-DAY_S = 86_400
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -118,7 +118,7 @@ def message_name_counts_writer(stream: DataFrame, out: str, interval_s: int = 2)
               .select(F.unix_seconds(F.col("w.start")).alias("bucket_s"), "message_name", "n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{out}/counts", batch_id)
+        write_epoch(batch, f"{out}/counts", batch_id, ["bucket_s", "message_name"])
     return counts.writeStream.outputMode("update").foreachBatch(sink)
 
 
@@ -146,7 +146,7 @@ def tumbling_totals_writer(stream: DataFrame, out: str, interval_s: int = 2):
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "all_time", "all_num")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{out}/totals", batch_id)
+        write_epoch(batch, f"{out}/totals", batch_id, ["window_start"])
     return totals.writeStream.outputMode("update").foreachBatch(sink)
 
 
@@ -174,9 +174,9 @@ def trailing_login_age_writer(stream: DataFrame, stored: DataFrame, out: str, in
     recomputes the means of the buckets they can affect.
 
     Time is cut into stretches of ``period_s``: an updated bucket affects its own stretch and the next one,
-    and their means need one more stretch before.  Updated totals are stored under
-    ``day=<bucket day>/epoch=<micro-batch>``, and each micro-batch reads back only the days of those
-    stretches, so its work follows its own updates, not the stream's history or the time between them.
+    and their means need one more stretch before.  Each micro-batch reads back only the stored totals of
+    the time around its own updates, which file statistics find, so its work follows these updates, not
+    the stream's history.
     """
     totals = _login_totals_stream(stream, interval_s).select(
         F.unix_seconds(F.col("w.start")).alias("bucket_s"), "all_time", "all_num")
@@ -191,28 +191,22 @@ def trailing_login_age_writer(stream: DataFrame, stored: DataFrame, out: str, in
             batch.unpersist()
 
     def _store_and_recompute(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("day", F.floor(F.col("bucket_s") / DAY_S).cast("bigint"))
-         .withColumn(EPOCH, F.lit(int(batch_id)).cast("bigint"))
-         .repartition("day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", EPOCH).parquet(f"{out}/totals"))
+        write_epoch(batch, f"{out}/totals", batch_id, ["bucket_s"])
         updated = batch.select(stretch.alias("s")).distinct()
         affected = updated.select(F.explode(F.array("s", F.col("s") + 1)).alias("s")).distinct()
         needed = updated.select(F.explode(F.array(F.col("s") - 1, "s", F.col("s") + 1)).alias("s")).distinct()
-        ends = F.array(F.col("s") * period_s, (F.col("s") + 1) * period_s - 1)
-        days = needed.select(F.explode(ends).alias("t")).select(F.floor(F.col("t") / DAY_S).alias("day")).distinct()
-        folders = [f"{out}/totals/day={r.day}" for r in days.collect()]
-        folders = [f for f in folders if path_exists(spark, f)]
-        if not folders:
+        first, last = batch.agg(F.min("bucket_s"), F.max("bucket_s")).first()
+        if first is None:
             return
+        around = F.col("bucket_s").between(first - 2 * period_s, last + 2 * period_s)
 
         def within(rows: DataFrame, stretches: DataFrame) -> DataFrame:
             return rows.withColumn("s", stretch).join(stretches, "s", "left_semi").drop("s")
 
-        rows = spark.read.schema(f"{TOTALS_DDL}, {EPOCH} bigint").option("basePath", f"{out}/totals").parquet(*folders)
+        rows = read_epochs(spark, f"{out}/totals", TOTALS_DDL).where(around)
         fresh = newest_per_key(within(rows, needed), ["bucket_s"], ["all_time", "all_num"])
-        means = la.monitor_from_totals(fresh, within(stored, needed), period_s)
-        write_epoch(within(means, affected), f"{out}/means", batch_id)
+        means = la.monitor_from_totals(fresh, within(stored.where(around), needed), period_s)
+        write_epoch(within(means, affected), f"{out}/means", batch_id, ["bucket_s"])
     return totals.writeStream.outputMode("update").foreachBatch(sink)
 
 
@@ -238,7 +232,7 @@ def counters_writer(stream: DataFrame, out: str, family: str = "counter", qualif
             .agg(F.sum(F.col("value").try_cast("bigint").cast("decimal(38,0)")).alias("d")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{out}/sums", batch_id)
+        write_epoch(batch, f"{out}/sums", batch_id, ["key"])
     return incs.writeStream.outputMode("update").foreachBatch(sink)
 
 
@@ -274,7 +268,7 @@ def stream_delivery_log(spark: SparkSession, base_dir: str, out_dir: str | None
     out = _out(spark, "stream_delivery_log", out_dir)
     stream = stream_table(spark, base_dir, "probe_messages", max_files_per_trigger)
     run_until_caught_up(delivery_writer(stream, out), f"{out}/checkpoint")
-    rows = read_epochs(spark, f"{out}/delivery", "row_key string, channel string, value string, batch_id bigint")
+    rows = read_epochs(spark, f"{out}/delivery", dl.DELIVERY_DDL)
     return rows.drop("epoch").distinct()
 
 
@@ -285,37 +279,24 @@ def stream_delivery_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- signup-login matching
 
-LATEST_DDL = "bucket_s bigint, account_id decimal(20,0), kind string, time_s bigint"
+def signup_login_writer(stream: DataFrame, pending: DataFrame, out: str, interval_s: int = 2, lateness: str = LATENESS):
+    """Matches and pending signups of each account, stored as soon as no earlier message can arrive.
 
-
-def signup_login_writer(stream: DataFrame, out: str, interval_s: int = 2, lateness: str = LATENESS):
-    """The last signup and login of each account and bucket, kept in the state store.
-
-    State is keyed by bucket, account and kind: a new row costs the same however busy its account is, a busy
-    account is spread over tasks, and state goes once the watermark has passed its bucket.  Each
-    micro-batch stores the buckets that it changed; matches are read from them at any time with
-    :func:`signup_login_matches`.
+    ``pending`` (account_id, created_s) is where the first run starts from; later runs go on from the
+    checkpointed state.  The session needs the RocksDB state store (:data:`matching.STATE_STORE`).
     """
-    events = ac.account_events(stream).withColumn("published_ts", F.timestamp_seconds("published_s"))
-    latest = (events.where(F.col("published_s").isNotNull()).withWatermark("published_ts", lateness)
-              .groupBy(_window_bucket(interval_s).alias("w"), "account_id", "kind")
-              .agg(F.max_by("event_time_s", F.struct(*ac.ARRIVAL_ORDER)).alias("time_s"))
-              .select(F.unix_seconds("w.start").alias("bucket_s"), "account_id", "kind", "time_s"))
+    settled = matching.settled_accounts(ac.account_events(stream), pending, lateness, interval_s)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{out}/latest", batch_id)
-    return latest.writeStream.outputMode("update").foreachBatch(sink)
-
-
-def _latest_and_pending(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    latest = newest_per_key(read_epochs(spark, f"{out}/latest", LATEST_DDL), ["bucket_s", "account_id", "kind"], ["time_s"])
-    return latest, spark.read.parquet(f"{out}/stored")
+        write_epoch(batch, f"{out}/settled", batch_id)
+    return settled.writeStream.outputMode("append").foreachBatch(sink)
 
 
 def signup_login_matches(spark: SparkSession, out: str, expire_s: int | None = None) -> DataFrame:
-    """Matches over all that the stream has stored.  With ``expire_s``, a signup that is older than that at
+    """Matches over all that the stream has read.  With ``expire_s``, a signup that is older than that at
     the login's bucket no longer matches."""
-    matches = ac.signup_login_matcher(*_latest_and_pending(spark, out))
+    settled = read_epochs(spark, f"{out}/settled", matching.SETTLED_DDL)
+    matches = matching.all_matches(settled, *matching.open_state(spark, f"{out}/checkpoint"))
     return matches if expire_s is None else matches.where(F.col("bucket_s") - F.col("created_s") <= expire_s)
 
 
@@ -324,11 +305,12 @@ def stream_signup_login(spark: SparkSession, base_dir: str, out_dir: str | None
     """Signup-login matches across micro-batches, from the pending signups that the store held at first."""
     out = _out(spark, "stream_signup_login", out_dir)
     stream = stream_table(spark, base_dir, "raw_messages", max_files_per_trigger)
-    written_once(ac.stored_pending(read_table(spark, base_dir, "store_cells")), f"{out}/stored")
-    run_until_caught_up(signup_login_writer(stream, out), f"{out}/checkpoint")
+    pending = ac.stored_pending(read_table(spark, base_dir, "store_cells"))
+    with state_store(spark, matching.STATE_STORE):
+        run_until_caught_up(signup_login_writer(stream, pending, out), f"{out}/checkpoint")
     return signup_login_matches(spark, out, expire_s)
 
 
 def stream_pending_signups(spark: SparkSession, out: str) -> DataFrame:
-    """Signups still pending after all that the stream has stored."""
-    return ac.pending_signups_after(*_latest_and_pending(spark, out))
+    """Signups still pending after all that the stream has read."""
+    return ac.pending_signups_after(*matching.open_state(spark, f"{out}/checkpoint"))

@@ -26,16 +26,17 @@ def test_a_rewritten_batch_replaces_only_itself(spark, scratch):
     other.write_batches(probe, scratch)
     other.write_batches(probe.where("msg_value = '2:7'"), scratch)
     other.write_batches(probe.where("batch_id = 1"), scratch)
-    assert {r.row_key for r in other.read_batches(spark, scratch, "delivery").collect()} == {"7:2:0", "8:3:1"}
-    assert other.read_batches(spark, scratch, "rejects").count() == 1
-    assert {(r.batch_id, r.n) for r in other.read_batches(spark, scratch, "batch_counts").collect()} == {(0, 1), (1, 2)}
+    assert {r.row_key for r in other.read_batches(spark, scratch, "delivery", delivery.DELIVERY_DDL).collect()} == {"7:2:0", "8:3:1"}
+    assert other.read_batches(spark, scratch, "rejects", delivery.REJECTS_DDL).count() == 1
+    assert {(r.batch_id, r.n) for r in other.read_batches(spark, scratch, "batch_counts", delivery.COUNTS_DDL).collect()} == {(0, 1), (1, 2)}
 
 
 def test_the_delivery_job_can_run_twice(spark, sf001, scratch):
     once = rows(other.delivery_log_job(spark, sf001, scratch))
     assert rows(other.delivery_log_job(spark, sf001, scratch)) == once
+    assert spark.read.parquet(f"{scratch}/delivery").count() == sum(once.values())  # a plain read has no old rows
     counted = delivery.batch_message_count(delivery.with_batch(read_table(spark, sf001, "probe_messages")))
-    assert rows(other.read_batches(spark, scratch, "batch_counts").select(*counted.columns)) == rows(counted)
+    assert rows(other.read_batches(spark, scratch, "batch_counts", delivery.COUNTS_DDL).select(*counted.columns)) == rows(counted)
 
 
 def test_consumed_signups_are_deleted_from_the_store(spark, sf001, scratch):

@@ -17,6 +17,8 @@ from ledgerline.plans import other as O
 from ledgerline.plans import store as S
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs as J
+from ledgerline.streaming.matching import SETTLED_DDL, settle_buckets
+from ledgerline.streaming.runner import read_epochs
 
 STATIC = ["store_cells", "store_mutations", "probe_messages", "raw_messages"]
 
@@ -111,3 +113,23 @@ def test_stream_pending_equals_batch(spark, sf001):
     place(folder, files[2:])
     J.stream_signup_login(spark, folder, out_dir=out, max_files_per_trigger=1)
     same_rows(J.stream_pending_signups(spark, out), A.pending_signups_after(spark, sf001))
+
+
+def test_stream_stores_settled_matches(spark, sf001):
+    """Matches older than the lateness allowance are stored by the stream, not found when it is read."""
+    folder, files = split_folder(sf001, "raw_messages", "arrival_ts", 3)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    place(folder, files)
+    J.stream_signup_login(spark, folder, out_dir=out, max_files_per_trigger=1)
+    stored = read_epochs(spark, f"{out}/settled", SETTLED_DDL).where("what = 'match'")
+    want = A.signup_login_matches(spark, sf001)
+    old = f"bucket_s < {want.agg({'bucket_s': 'min'}).first()[0] + 2 * 86_400}"  # of a week
+    assert stored.where(old).count() > 0
+    same_rows(stored.where(old).select(want.columns), want.where(old))
+
+
+def test_buckets_settle_in_time_order():
+    signup, login = [(b, "signup", b, "") for b in (10, 26)], [(b, "login", b, "") for b in (14, 24)]
+    assert settle_buckets([login[1], *login[:1], signup[0]], None) == ([(14, 10, 14)], None)
+    assert settle_buckets([signup[1], login[1]], (3, None)) == ([(24, 3, 24)], (26, 26))
+    assert settle_buckets([(8, "login", 9, ""), (8, "signup", 8, "")], (3, 2)) == ([(8, 8, 9)], (3, 2))
