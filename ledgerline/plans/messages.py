@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, login_age as la
 from ..session import new_run_dir
-from ..sources.messages import RECORD_COLUMNS
+from ..sources import messages as topics
 from ..sources.tables import read_table
 
 
@@ -120,9 +120,7 @@ def message_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return la.message_name_counts(_raw(spark, base_dir))
 
 
-def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bag union of the topic as read from each source cluster, tagged by source.
-
-    The table holds the records of all clusters already, so their union is one scan of it.
-    """
-    return _raw(spark, base_dir).select(F.col("cluster").alias("source"), *RECORD_COLUMNS)
+def union_sources(spark: SparkSession, base_dir: str, clusters: tuple[str, ...] = ("a", "b")) -> DataFrame:
+    """Bag union of the topic as read from each source cluster, tagged by source."""
+    raw = _raw(spark, base_dir)
+    return topics.union_sources({c: raw.where(F.col("cluster") == c) for c in clusters})

@@ -46,4 +46,15 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, cluster:
     )
 
 
-__all__ = ["RAW_MESSAGES", "RECORD_COLUMNS", "union_sources", "read_kafka"]
+def stream_source(spark: SparkSession, address: str, cluster: str) -> DataFrame:
+    """One cluster's topic as a stream.
+
+    ``address`` is ``kafka://<brokers>/<topic>``, or a folder with Parquet files of records.
+    """
+    if address.startswith("kafka://"):
+        brokers, topic = address.removeprefix("kafka://").rsplit("/", 1)
+        return read_kafka(spark, brokers, topic, cluster)
+    return spark.readStream.schema(RAW_MESSAGES).parquet(address)
+
+
+__all__ = ["RAW_MESSAGES", "RECORD_COLUMNS", "union_sources", "read_kafka", "stream_source"]

@@ -1,21 +1,38 @@
-"""JSON-lines profile files: inferred-schema reads that keep malformed lines."""
+"""JSON lines without a declared schema: which fields they have, and of which types."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def read_json_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read JSON-lines files with an inferred schema.
+def plain_type(kind: T.DataType) -> T.DataType:
+    """A type for columns: text where lines differ in type or hold only nulls, double for fractions."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, plain_type(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(plain_type(kind.elementType))
+    if isinstance(kind, (T.VariantType, T.NullType)):
+        return T.StringType()
+    return T.DoubleType() if isinstance(kind, T.DecimalType) else kind
 
-    Empty lines are skipped; a malformed line gives a row with all fields null and its
-    text in ``_corrupt_record``.
+
+def inferred_fields(lines: DataFrame, value: Column) -> dict[str, T.DataType]:
+    """Top-level fields of all JSON objects in ``value`` (a variant; null for other lines), by name.
+
+    Each task merges the types that it sees, and only these schemas are brought together.
     """
-    return (spark.read.option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-            .json(paths if isinstance(paths, str) else list(paths)))
+    text = lines.where(value.isNotNull()).agg(F.schema_of_variant_agg(value)).first()[0]
+    if not text or not text.startswith("OBJECT<"):
+        return {}
+    ddl = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", text)
+    return {f.name: plain_type(f.dataType) for f in T._parse_datatype_string(ddl)}
+
 
+def field_path(name: str) -> str:
+    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"

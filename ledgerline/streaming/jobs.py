@@ -25,6 +25,7 @@ from ..operators import ingest
 from ..operators import login_age as la
 from ..operators import store as st
 from ..session import new_run_dir
+from ..sources.messages import stream_source, union_sources
 from ..sources.tables import read_table, stream_table
 from . import matching
 from .runner import newest_per_key, read_epochs, run_until_caught_up, state_store, write_epoch, written_once
@@ -52,6 +53,34 @@ def read_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.schema(RAW_DDL).parquet(f"{out}/data")
 
 
+UNITED_DDL = "source string, " + RAW_DDL.removesuffix(", cluster string")
+
+
+def unite_streams(sources: dict[str, DataFrame], out: str) -> DataFrame:
+    """Copy the same topic of several clusters into one table, each record tagged with its source.
+
+    Each source keeps its own offsets in the checkpoint, so after a stop each goes on where it was.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    writer = union_sources(sources).writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+    run_until_caught_up(writer, f"{out}/checkpoint")
+    return spark.read.schema(UNITED_DDL).parquet(f"{out}/data")
+
+
+def stream_union_sources(spark: SparkSession, base_dir: str, out_dir: str | None = None, addresses: dict[str, str] | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The event topic of all source clusters as one table, kept up to date.
+
+    ``addresses`` tells where each cluster's topic is (see :func:`~ledgerline.sources.messages.stream_source`);
+    without it, the topics of clusters a and b are read from the table raw_messages.
+    """
+    out = _out(spark, "stream_union_sources", out_dir)
+    if addresses:
+        return unite_streams({c: stream_source(spark, place, c) for c, place in addresses.items()}, out)
+    return unite_streams({c: stream_table(spark, base_dir, "raw_messages", max_files_per_trigger).where(F.col("cluster") == c)
+                          for c in ("a", "b")}, out)
+
+
 def tap_writer(stream: DataFrame, out: str, echo: bool = False):
     """Every record of every micro-batch: printed to the executors' logs (``echo``) and kept per micro-batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:

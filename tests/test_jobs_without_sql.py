@@ -138,3 +138,16 @@ def test_clear_fields_equals_python(spark, sf001):
     got = [(r.message_id, json.dumps(json.loads(r.payload), sort_keys=True))
            for r in O.clear_payload_fields(spark, sf001).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_new_profile_fields_become_columns(spark, scratch):
+    """Made-up lines: a field in one line is a column for all, and differing types give text."""
+    lines = ['{"account_number": 1, "tier": 2}', '{"tier": "x", "score": 1.5, "b c": {"n": [1, 2]}}', '{"score": 2, "odd": 1}', '{"odd": "o\'k"}', "[1]", "", "{"]
+    spark.createDataFrame([("f", x) for x in lines], "file_path string, line string").write.parquet(f"{scratch}/profile_json.parquet")
+    found = O.read_json(spark, scratch)
+    types = dict(found.dtypes)
+    assert (types["score"], types["b c"], types["odd"], types["account_number"], types["emails"]) == (
+        "double", "struct<n:array<bigint>>", "string", "bigint", "array<struct<domain:string,verified:boolean>>")
+    rows = sorted((r.account_number, r.tier, r.score, r["b c"] and r["b c"].n, r.odd, r._corrupt_record) for r in found.where("_corrupt_record is null").fillna(0, ["account_number", "score"]).fillna("", ["tier", "odd"]).collect())
+    assert rows == [(0, "", 0.0, None, "o'k", None), (0, "", 2.0, None, "1", None), (0, "x", 1.5, [1, 2], "", None), (1, "2", 0.0, None, "", None)]
+    assert {r[0] for r in found.where("_corrupt_record is not null").select("_corrupt_record").collect()} == {"[1]", "{"}

@@ -133,3 +133,16 @@ def test_buckets_settle_in_time_order():
     assert settle_buckets([login[1], *login[:1], signup[0]], None) == ([(14, 10, 14)], None)
     assert settle_buckets([signup[1], login[1]], (3, None)) == ([(24, 3, 24)], (26, 26))
     assert settle_buckets([(8, "login", 9, ""), (8, "signup", 8, "")], (3, 2)) == ([(8, 8, 9)], (3, 2))
+
+
+def test_two_clusters_give_one_stream(spark, sf001):
+    """Each cluster's folder gets files at its own pace; a restart goes on with both."""
+    raw = read_table(spark, sf001, "raw_messages")
+    inputs = {c: tempfile.mkdtemp(prefix="stream-input-") for c in ("a", "b")}
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    early = "kafka_offset % 3 = 0"
+    raw.where(f"cluster = 'a' and {early}").write.mode("append").parquet(inputs["a"])
+    assert J.stream_union_sources(spark, "", out, inputs).where("source = 'b'").count() == 0
+    raw.where(f"cluster = 'a' and not {early}").write.mode("append").parquet(inputs["a"])
+    raw.where("cluster = 'b'").write.mode("append").parquet(inputs["b"])
+    same_rows(J.stream_union_sources(spark, "", out, inputs), M.union_sources(spark, sf001))
