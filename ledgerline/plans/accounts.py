@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import accounts as ac
 from ..session import new_run_dir
-from ..sources.tables import read_table
+from ..sources.tables import STORE_CELLS, read_table
 
 INTERVAL_S = 2
 
@@ -52,9 +52,12 @@ def signup_login_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return ac.signup_login_matcher(_latest(spark, base_dir), _pending(spark, base_dir))
 
 
-def signup_login_matcher(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def signup_login_matcher(spark: SparkSession, base_dir: str, out_dir: str | None = None, previous: str | None = None) -> DataFrame:
     """The matching job: writes matches (latest per account) and the pending signups left.
 
+    It starts from the pending signups that the run in the folder ``previous`` left (default: the table
+    store_cells).
+
     Consumed pending signups become delete requests for the store, so that a later run does not match
     them again; unmatched logins are dropped.  Returns the matches as written.
     """
@@ -62,7 +65,7 @@ def signup_login_matcher(spark: SparkSession, base_dir: str, out_dir: str | None
     # one row per (bucket, account, kind): written once, read by both outputs below
     _latest(spark, base_dir).write.mode("errorifexists").parquet(f"{out}/latest")
     latest = spark.read.parquet(f"{out}/latest")
-    pending = _pending(spark, base_dir)
+    pending = ac.stored_pending(spark.read.schema(STORE_CELLS).parquet(f"{previous}/pending_cells")) if previous else _pending(spark, base_dir)
     ac.signup_login_matcher(latest, pending).write.mode("errorifexists").parquet(f"{out}/matches")
     matches = spark.read.parquet(f"{out}/matches")
     version_ms = int(time.time() * 1000)

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest, login_age as la
+from ..operators.store import latest_cells
 from ..session import new_run_dir
 from ..sources import messages as topics
-from ..sources.tables import read_table
+from ..sources.tables import STORE_CELLS, read_table
+from ..streaming.runner import written_once
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,13 +55,12 @@ def assign_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_typed_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed events of all six kinds; writes the events table and the quarantine.
 
-    Returns the events table as written.
+    Returns the events table as written.  After a stop, a run into the same folder writes what is missing.
     """
     out = out_dir or new_run_dir(spark, "ingest_typed_events")
     events, rejects = ingest.ingest_typed_events(_raw(spark, base_dir))
-    events.write.mode("errorifexists").parquet(f"{out}/events")
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/events")
+    written_once(rejects, f"{out}/rejects")
+    return written_once(events, f"{out}/events")
 
 
 def login_age(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,25 +79,35 @@ def trailing_login_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def login_age_monitor_result(spark: SparkSession, base_dir: str, interval_s: int = 2,
-                             period_s: int = 120) -> DataFrame:
+                             period_s: int = 120, previous: str | None = None) -> DataFrame:
     """The monitor's rows without side effects: fresh totals continued from stored ones."""
-    return la.login_age_monitor(_raw(spark, base_dir), read_table(spark, base_dir, "store_cells"),
-                                interval_s, period_s)
+    cells = read_table(spark, base_dir, "store_cells")
+    if previous:
+        cells = cells.unionByName(_monitor_store(spark, previous))
+    return la.login_age_monitor(_raw(spark, base_dir), cells, interval_s, period_s)
+
+
+def _monitor_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(STORE_CELLS).parquet(f"{out_dir}/store_cells")
 
 
 def login_age_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None, interval_s: int = 2,
-                      period_s: int = 120) -> DataFrame:
+                      period_s: int = 120, previous: str | None = None) -> DataFrame:
     """Flagship job: trailing mean login age continued from the store's totals.
 
     Writes the result and the store cells it produces (bucket totals and rounded mean
     keyed by bucket start in milliseconds) into a new folder, and returns the result.
+    ``previous`` is the folder of the run before: this run goes on from its cells, and hands them on with
+    its own.
     """
     out = out_dir or new_run_dir(spark, "login_age_monitor")
-    (login_age_monitor_result(spark, base_dir, interval_s, period_s)
+    (login_age_monitor_result(spark, base_dir, interval_s, period_s, previous)
      .write.mode("errorifexists").parquet(f"{out}/result"))
     result = spark.read.parquet(f"{out}/result")
-    version_ms = int(time.time() * 1000)
-    la.monitor_cells(result, version_ms).write.mode("errorifexists").parquet(f"{out}/store_cells")
+    cells = la.monitor_cells(result, int(time.time() * 1000))
+    if previous:
+        cells = latest_cells(cells.unionByName(_monitor_store(spark, previous)))
+    cells.write.mode("errorifexists").parquet(f"{out}/store_cells")
     return result
 
 

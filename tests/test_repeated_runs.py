@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import nesting_depth, parse_object
 from ledgerline.functions.text import as_long
-from ledgerline.operators import counts, delivery, payloads, snapshots
-from ledgerline.plans import accounts, other
+from ledgerline.operators import counts, delivery, ingest, payloads, snapshots
+from ledgerline.plans import accounts, messages, other
 from ledgerline.plans import snapshots as snapshot_jobs
 from ledgerline.sources.tables import read_table
 
@@ -105,3 +106,33 @@ def test_daily_runs_continue_from_each_other(spark, sf001, scratch):
     found = snapshot_jobs.daily_snapshot_accumulate(spark, sf001, second, f"{scratch}/2",
                                                     previous=snapshots.folder_for(f"{scratch}/1/snowball", first))
     assert rows(found) == rows(backfill.where(F.col("snapshot_date") == second).select("id", "value"))
+
+
+def halves(spark, folder, scratch):
+    """The tables of ``folder`` with the raw messages published before and after the middle of the week."""
+    raw = read_table(spark, folder, "raw_messages")
+    events = ingest.with_event_time(ingest.parse_envelopes(raw)).where("published_s is not null")
+    middle = dt.datetime(2024, 3, 7, 12, tzinfo=dt.timezone.utc).timestamp()
+    for name, part in (("first", F.col("published_s") < middle), ("second", F.col("published_s") >= middle)):
+        keys = events.where(part).select("cluster", "topic", "kafka_partition", "kafka_offset").distinct()
+        raw.join(keys, keys.columns, "left_semi").select(raw.columns).write.parquet(f"{scratch}/{name}/raw_messages.parquet")
+        read_table(spark, folder, "store_cells").write.parquet(f"{scratch}/{name}/store_cells.parquet")
+    return f"{scratch}/first", f"{scratch}/second"
+
+
+def test_runs_continue_from_the_run_before(spark, sf001, scratch):
+    first, second = halves(spark, sf001, scratch)
+    for job in (messages.login_age_monitor, accounts.signup_login_matcher):
+        name = job.__name__
+        early = rows(job(spark, first, out_dir=f"{scratch}/{name}-1"))
+        late = rows(job(spark, second, out_dir=f"{scratch}/{name}-2", previous=f"{scratch}/{name}-1"))
+        assert early + late == rows(job(spark, sf001)) and early and late
+    cells = [spark.read.parquet(f"{scratch}/login_age_monitor-{i}/store_cells").count() for i in (1, 2)]
+    assert cells[1] > cells[0]
+
+
+def test_ingest_finishes_after_a_stop(spark, sf001, scratch):
+    once = rows(messages.ingest_typed_events(spark, sf001, f"{scratch}/out"))
+    os.remove(f"{scratch}/out/events/_SUCCESS")  # as a stop before the end would leave it
+    assert rows(messages.ingest_typed_events(spark, sf001, f"{scratch}/out")) == once
+    assert rows(messages.ingest_typed_events(spark, sf001, f"{scratch}/out")) == once
