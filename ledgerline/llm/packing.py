@@ -51,7 +51,7 @@ class WordEncoder:
         for word in words:
             text = word.decode("utf-8")
             core = text.rstrip(".,")
-            if core.isalpha() and "Σ" not in core and (core.isascii() or unicodedata.is_normalized("NFC", core)):
+            if core.isalpha() and "Σ" not in core and "İ" not in core and (core.isascii() or unicodedata.is_normalized("NFC", core)):
                 key = (lower := core.lower()).encode("utf-8")
                 if key not in known:
                     plain[key] = lower

@@ -81,14 +81,24 @@ def test_passage_in_many_documents_is_found_in_each(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, 0) for i in range(0, 400, 4)]
 
 
-def test_short_benchmark_passages_match_word_for_word(spark):
-    items = [(1, "Glorp vintle?"), (2, "the of and to in is the of"), (3, prose(1003, 40))]
-    texts = [prose(1, 70) + " glorp vintle " + prose(2, 50), prose(3, 70) + " glorp the vintle", prose(4, 40) + " the of and to in is the of " + prose(5, 40),
-             "vintle " + prose(6, 40) + " glorp", "vintle"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found if r.item_id != 2} == {(0, 1)}
-    assert (2, 2) in {(r.doc_id, r.item_id) for r in found}
+def test_common_words_are_no_leak(spark, sf01):
+    """Items of few words are never reported, and longer ones in common words only where they stand."""
+    items = [(1, "The"), (2, "the of and to in is"), (3, "the of and to in is the of to and"), (4, prose(1003, 40))]
+    texts = [prose(i, 400) for i in range(150)] + [prose(4, 40) + " " + items[2][1] + " " + prose(5, 40), "the", items[1][1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == {(150, 3)}
+    assert decontamination.find_leaks(read_corpus(spark, sf01), bench.where("item_id < 3")).count() == 0
+
+
+def test_paraphrases_without_common_runs_are_found(spark):
+    """Every fifth word differs, so only the latent search can find the passages."""
+    items = [(i, prose(1000 + i, 40)) for i in range(60)]
+    reworded = [" ".join("other" if k % 5 == 2 else w for k, w in enumerate(t.split())) for _, t in items]
+    docs = [(i, prose(i, 90) + " " + t + " " + prose(600 + i, 90)) for i, t in enumerate(reworded)] + [(100 + i, prose(i, 300)) for i in range(100)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert found <= {(i, i) for i in range(60)} and len(found) >= 54
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
