@@ -152,6 +152,18 @@ def increment_counters(cells: DataFrame, mutations: DataFrame, family: str = "co
             .agg(F.sum("d").cast("bigint").alias("total")))
 
 
+def counter_increments(mutations: DataFrame, family: str = "counter", qualifier: str = "total") -> DataFrame:
+    """The integer increments of one counter column."""
+    return integer_increments(mutations.where((F.col("family") == family) & (F.col("qualifier") == qualifier)))
+
+
+def counter_cells(cells: DataFrame, mutations: DataFrame, family: str = "counter", qualifier: str = "total") -> DataFrame:
+    """The totals of :func:`increment_counters` as store cells."""
+    return increment_counters(cells, mutations, family, qualifier).select(
+        F.col("key").alias("row_key"), F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
+        F.col("total").cast("string").alias("value"))
+
+
 # Sequence numbers per pre-aggregation block of increments (see apply_store_mutations).
 SEQ_BLOCK = 1 << 16
 

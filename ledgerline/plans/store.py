@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import store as st
 from ..session import new_run_dir
+from ..sources import sorted_store
 from ..sources.tables import read_table
 
 # Default half-open row-key range of the totals scan (epoch milliseconds as text).
@@ -31,13 +33,30 @@ def rows_to_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.rows_to_cells(_cells(spark, base_dir))
 
 
-def upsert_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store cells after applying the puts of the mutation log (newest put wins)."""
-    return st.upsert_rows(_cells(spark, base_dir), _mutations(spark, base_dir))
+def upsert_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None, previous: str | None = None) -> DataFrame:
+    """Store cells after applying the puts of the mutation log (newest put wins).
 
+    The new store is written to ``out_dir`` in sorted files.  With ``previous``, the folder of the run
+    before, only puts issued since then are applied, and only the files that hold their keys are rewritten.
+    """
+    out = out_dir or new_run_dir(spark, "upsert_rows")
+    puts = st.puts(_mutations(spark, base_dir))
+    if previous:
+        sorted_store.update_store(previous, puts, out, st.upsert_rows)
+    else:
+        sorted_store.create_store(_cells(spark, base_dir), puts, out, st.upsert_rows)
+    return sorted_store.read_store(spark, out).drop("version")
 
-def scan_key_range(spark: SparkSession, base_dir: str, start: str = SCAN_START, end: str = SCAN_END) -> DataFrame:
-    """Totals rows with row keys in ``[start, end)`` holding all_time or all_num."""
+
+def scan_key_range(spark: SparkSession, base_dir: str, start: str = SCAN_START, end: str = SCAN_END,
+                   store: str | None = None) -> DataFrame:
+    """Totals rows with row keys in ``[start, end)`` holding all_time or all_num.
+
+    ``store`` is the folder of a sorted store, as upsert_rows writes it: the scan then opens only the
+    files that can hold the range.
+    """
+    if store:
+        return st.scan_key_range(sorted_store.read_store(spark, store, start, end), start, end)
     return st.scan_key_range(_cells(spark, base_dir), start, end)
 
 
@@ -56,9 +75,20 @@ def purge_delivery_channel(spark: SparkSession, base_dir: str, channel: str = "d
     return st.purge_delivery_channel(_cells(spark, base_dir), channel)
 
 
-def increment_counters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counter totals: stored totals plus every integer increment."""
-    return st.increment_counters(_cells(spark, base_dir), _mutations(spark, base_dir))
+def increment_counters(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       previous: str | None = None) -> DataFrame:
+    """Counter totals: stored totals plus every integer increment.
+
+    The totals are written to ``out_dir`` with the last sequence number they contain.  With ``previous``,
+    the folder of the run before, only later increments are read, so a second run over a log adds nothing.
+    """
+    out = out_dir or new_run_dir(spark, "increment_counters")
+    log = st.counter_increments(_mutations(spark, base_dir))
+    if previous:
+        sorted_store.update_store(previous, log, out, st.counter_cells)
+    else:
+        sorted_store.create_store(_cells(spark, base_dir), log, out, st.counter_cells)
+    return sorted_store.read_store(spark, out).select(F.col("row_key").alias("key"), F.col("value").cast("bigint").alias("total"))
 
 
 def apply_store_mutations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
