@@ -7,6 +7,8 @@ lookups run per account and day, or on one row per account and calendar date.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,18 +23,21 @@ SUCCESS = "User_LoginSucceeded"
 REJECTIONS = ("User_LoginRejected", "User_LoginFailed")
 
 
-def deduplicate_events(raw: DataFrame) -> DataFrame:
+def deduplicate_events(raw: DataFrame, texts: Mapping[str, str] | None = None) -> DataFrame:
     """One row per distinct message value among the valid envelopes, at the position where it arrived first.
 
     ``n_records`` counts the value's distinct positions and ``n_clusters`` its clusters.  Values are told
     apart by their SHA-256, so the texts themselves are not shuffled, and copies are combined before each
-    shuffle, so an event delivered very often is no burden for one task.
+    shuffle, so an event delivered very often is no burden for one task.  ``texts`` names further columns and
+    the payload fields that they hold.
     """
-    event = ["digest", "message_id", "message_name", "published_s", "account_id"]
+    texts = texts or {}
+    event = ["digest", "message_id", "message_name", "published_s", "account_id", *texts]
     digest = F.sha2(F.encode("msg_value", "UTF-8"), 256)
     valid = with_event_time(with_payload(parse_envelopes(raw, keep=("msg_value",)))).select(
         digest.alias("digest"), "message_id", "message_name", "published_s",
-        v_account_number(F.col("payload_v")).alias("account_id"), *POSITION_COLUMNS, "arrival_ts")
+        v_account_number(F.col("payload_v")).alias("account_id"),
+        *[v_text(F.col("payload_v"), path).alias(name) for name, path in texts.items()], *POSITION_COLUMNS, "arrival_ts")
     records = valid.groupBy(*event, *POSITION_COLUMNS).agg(F.min("arrival_ts").alias("arrival_ts"))
     first = F.min(F.struct("arrival_ts", *POSITION_COLUMNS)).alias("first")
     return (records.groupBy(*event)

@@ -147,6 +147,19 @@ def monitor_from_totals(fresh: DataFrame, stored: DataFrame, period_s: int) -> D
                     "avg_time"))
 
 
+def restated_means(published: DataFrame, held_back: DataFrame, stored: DataFrame, period_s: int) -> DataFrame:
+    """The monitor's rows that change when held-back logins count too, with the mean and number published before.
+
+    The inputs are bucket totals; ``published`` and ``held_back`` may have several rows per bucket.
+    """
+    summed = lambda totals: totals.groupBy("bucket_s").agg(F.sum("all_time").alias("all_time"), F.sum("all_num").alias("all_num"))
+    before = monitor_from_totals(summed(published), stored, period_s).select(
+        "bucket_s", F.col("trailing_time").alias("old_time"), F.col("trailing_num").alias("old_num"), F.col("avg_time").alias("old_avg"))
+    after = monitor_from_totals(summed(published.unionByName(held_back)), stored, period_s)
+    same = F.col("trailing_time").eqNullSafe(F.col("old_time")) & F.col("trailing_num").eqNullSafe(F.col("old_num"))
+    return after.join(before, "bucket_s", "left").where(~same).drop("old_time")
+
+
 def monitor_cells(result: DataFrame, version_ms, family: str = "event_record") -> DataFrame:
     """Store cells for the monitor's output: totals and rounded mean keyed by bucket ms."""
     key = (F.col("bucket_s") * 1000).cast("string")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest, journeys
+from ..operators import ingest, journeys, login_features
 from ..operators import snapshots as sn
 from ..session import new_run_dir
 from ..sources.tables import read_table
@@ -68,3 +68,12 @@ def account_attribute_history(spark: SparkSession, base_dir: str, out_dir: str |
     lines = read_table(spark, base_dir, "snapshot_lines")
     sn.snapshot_line_rejects(lines).write.mode("errorifexists").parquet(f"{out}/rejects")
     return _written(sn.attribute_history(sn.read_snapshot(lines)), f"{out}/history")
+
+
+def login_behaviour_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each account did in the hour and day before each login; writes the events and the feature table."""
+    out = out_dir or new_run_dir(spark, "login_behaviour_features")
+    events = journeys.deduplicate_events(read_table(spark, base_dir, "raw_messages"), {"ip": "event_info.ip", "city": "event_info.city"})
+    events = events.where(F.col("account_id").isNotNull() & F.col("published_s").isNotNull())
+    events = _written(events.select("message_name", "account_id", "published_s", "ip", "city", *ingest.POSITION_COLUMNS), f"{out}/events")
+    return _written(login_features.login_behaviour(events), f"{out}/features")

@@ -161,6 +161,16 @@ SELECT bucket_s, all_time::BIGINT AS all_time, all_num::BIGINT AS all_num, tt::B
 FROM trail WHERE is_fresh AND all_num > 0
 """
 
+_WITH_BACKLOG = "FROM (SELECT * FROM raw_messages UNION ALL BY NAME SELECT * FROM backlog_messages)"
+
+RESTATE_LOGIN_AGE_SQL = f"""
+WITH published AS ({LOGIN_AGE_MONITOR_SQL}),
+restated AS ({LOGIN_AGE_MONITOR_SQL.replace("FROM raw_messages", _WITH_BACKLOG)})
+SELECT r.bucket_s, p.trailing_num AS old_num, p.avg_time AS old_avg, r.trailing_time, r.trailing_num, r.avg_time
+FROM restated r LEFT JOIN published p ON p.bucket_s = r.bucket_s
+WHERE p.bucket_s IS NULL OR r.trailing_time <> p.trailing_time OR r.trailing_num <> p.trailing_num
+"""
+
 LOGIN_AGE_ARRIVAL_BUCKETS_SQL = "WITH " + _ENVELOPES + """,
 arrivals AS (
     SELECT CAST(floor(epoch(arrival_ts)) AS BIGINT) - (CAST(floor(epoch(arrival_ts)) AS BIGINT) % 2) AS bucket_s, age_s

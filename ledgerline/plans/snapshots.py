@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audits, snapshots as sn
 from ..session import new_run_dir
-from ..sources.snapshots import read_lines, write_lines
+from ..sources.snapshots import read_lines, record_date, recorded_dates, write_lines
 from ..sources.tables import read_table
 
 DEFAULT_DATE = dt.date(2024, 1, 1)
@@ -29,11 +29,14 @@ def _snap(spark: SparkSession, base_dir: str) -> DataFrame:
     return sn.read_snapshot(_lines(spark, base_dir))
 
 
+def latest_before(dates: DataFrame, day: dt.date) -> dt.date | None:
+    """The latest snapshot date strictly before ``day``."""
+    return dates.where(F.col("snapshot_date") < F.lit(day)).agg(F.max("snapshot_date")).first()[0]
+
+
 def previous_date(spark: SparkSession, lines: DataFrame, day: dt.date, layer: str) -> dt.date | None:
     """The latest date of ``layer`` strictly before ``day`` (one small metadata lookup)."""
-    targets = spark.createDataFrame([(day,)], "target_date date")
-    row = sn.snapshot_as_of(sn.snapshot_dates(lines, layer), targets).first()
-    return row["as_of_date"] if row else None
+    return latest_before(sn.snapshot_dates(lines, layer), day)
 
 
 def inputs(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DATE):
@@ -55,10 +58,13 @@ def snapshot_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, base_dir: str, layer: str = "daily",
-                   first: dt.date = TARGETS[0], last: dt.date = TARGETS[1]) -> DataFrame:
-    """Latest daily snapshot date strictly before each day of the target range."""
-    lines = _lines(spark, base_dir)
-    return sn.snapshot_as_of(sn.snapshot_dates(lines, layer), sn.target_range(spark, first, last))
+                   first: dt.date = TARGETS[0], last: dt.date = TARGETS[1], written: str | None = None) -> DataFrame:
+    """Latest daily snapshot date strictly before each day of the target range.
+
+    ``written`` is a folder of the daily job: its small catalog of dates is read then, and no snapshot.
+    """
+    dates = recorded_dates(spark, written, layer) if written else sn.snapshot_dates(_lines(spark, base_dir), layer)
+    return sn.snapshot_as_of(dates, sn.target_range(spark, first, last))
 
 
 def accumulate_snapshot(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DATE) -> DataFrame:
@@ -107,12 +113,17 @@ def daily_snapshot_accumulate(spark: SparkSession, base_dir: str, day: dt.date =
     """The daily job: as-of lookup, merge (or bootstrap), sort by id, write, quarantine.
 
     Writes ``<out>/snowball/<day>/00`` (gzip lines in id order across part files) and
-    ``<out>/rejects`` (bad lines of the inputs); returns the sorted cumulative rows.  ``previous`` names
-    the snapshot folder that the run before wrote; by default the latest one in the table counts.
+    ``<out>/rejects/day=<day>`` (bad lines of the inputs), notes the date in ``<out>/dates`` and returns
+    the sorted cumulative rows.  Run day after day with the same ``out_base``, each run goes on from the
+    latest snapshot noted there before ``day``.  ``previous`` names another snapshot folder to go on from;
+    with neither, the latest one in the table counts.
     """
     out = out_base or new_run_dir(spark, "daily_snapshot_accumulate")
     lines = _lines(spark, base_dir)
     cur, used = sn.snapshot_on(lines, "daily", day), sn.lines_on(lines, "daily", day)
+    noted = None if previous else latest_before(recorded_dates(spark, out, "snowball"), day)
+    if noted:
+        previous = sn.folder_for(f"{out}/snowball", noted)
     prev = None if previous else previous_date(spark, lines, day, "snowball")
     if previous:
         merged = sn.accumulate(sn.rows_of(read_lines(spark, previous)), cur, "old")
@@ -123,7 +134,8 @@ def daily_snapshot_accumulate(spark: SparkSession, base_dir: str, day: dt.date =
         merged = cur
     folder = sn.folder_for(f"{out}/snowball", day)
     write_lines(spark, sn.lines_of(sn.sort_snapshot(merged)), folder)
-    sn.snapshot_line_rejects(used.select("file_path", "line")).write.mode("errorifexists").parquet(f"{out}/rejects")
+    sn.snapshot_line_rejects(used.select("file_path", "line")).write.mode("errorifexists").parquet(f"{out}/rejects/day={day}")
+    record_date(spark, out, "snowball", day)
     return sn.sort_snapshot(sn.rows_of(read_lines(spark, folder)))
 
 

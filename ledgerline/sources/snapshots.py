@@ -1,7 +1,8 @@
-"""Snapshot text folders: read lines with their file path, write gzip lines under a date."""
+"""Snapshot text folders: read lines with their file path, write gzip lines under a date, list the dates written."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,3 +24,16 @@ def write_lines(spark: SparkSession, lines: DataFrame, folder: str) -> None:
     if path_exists(spark, folder):
         raise FileExistsError(f"snapshot target exists: {folder}")
     lines.select("line").write.mode("errorifexists").option("compression", "gzip").text(folder)
+
+
+def record_date(spark: SparkSession, out: str, layer: str, day: dt.date) -> None:
+    """Note in the small catalog ``<out>/dates`` that the snapshot of ``day`` is complete."""
+    spark.createDataFrame([(layer, day)], "layer string, snapshot_date date").coalesce(1).write.mode("append").parquet(f"{out}/dates")
+
+
+def recorded_dates(spark: SparkSession, out: str, layer: str) -> DataFrame:
+    """Dates of ``layer`` in the catalog of ``out``, each once; none if nothing was written there."""
+    if not path_exists(spark, f"{out}/dates/_SUCCESS"):
+        return spark.createDataFrame([], "snapshot_date date")
+    dates = spark.read.schema("layer string, snapshot_date date").parquet(f"{out}/dates")
+    return dates.where(F.col("layer") == layer).select("snapshot_date").distinct()

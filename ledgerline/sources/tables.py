@@ -67,6 +67,7 @@ DOCUMENTS = T.StructType([
 
 SCHEMAS = {
     "raw_messages": RAW_MESSAGES,
+    "backlog_messages": RAW_MESSAGES,
     "probe_messages": PROBE_MESSAGES,
     "snapshot_lines": SNAPSHOT_LINES,
     "store_cells": STORE_CELLS,
@@ -81,7 +82,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 # Tables whose rows carry long texts that the jobs parse (CPU-bound per row).
-TEXT_HEAVY = {"raw_messages", "documents"}
+TEXT_HEAVY = {"raw_messages", "backlog_messages", "documents"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["raw_messages", "probe_messages", "snapshot_lines", "store_cells", "store_mutations",
+TABLES = ["raw_messages", "backlog_messages", "probe_messages", "snapshot_lines", "store_cells", "store_mutations",
           "profile_json", "documents"]
 
 
