@@ -146,3 +146,14 @@ def test_two_clusters_give_one_stream(spark, sf001):
     raw.where(f"cluster = 'a' and not {early}").write.mode("append").parquet(inputs["a"])
     raw.where("cluster = 'b'").write.mode("append").parquet(inputs["b"])
     same_rows(J.stream_union_sources(spark, "", out, inputs), M.union_sources(spark, sf001))
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [(J.read_messages, None), (J.stream_signup_login, A.signup_login_matches)],
+                         ids=["read_messages", "stream_signup_login"])
+def test_table_in_a_folder_of_part_files(spark, sf001, stream_job, batch_job):
+    folder = tempfile.mkdtemp(prefix="stream-input-")
+    shutil.copyfile(f"{sf001}/store_cells.parquet", f"{folder}/store_cells.parquet")
+    read_table(spark, sf001, "raw_messages").repartition(3).write.parquet(f"{folder}/raw_messages.parquet")
+    expected = batch_job(spark, sf001) if batch_job else read_table(spark, sf001, "raw_messages")
+    assert expected.count() > 0
+    same_rows(stream_job(spark, folder), expected)
