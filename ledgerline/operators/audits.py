@@ -32,14 +32,18 @@ ALL_COUNTS = KEY_COUNTS + ROW_COUNTS + ["updated"]
 
 
 def _tagged(old: DataFrame, cur: DataFrame, new: DataFrame, group: Sequence[str]) -> DataFrame:
-    def tag(df, o, c, n):
-        return df.select(*group, "id", "value", F.lit(o).alias("o"), F.lit(c).alias("c"), F.lit(n).alias("n"))
-    return tag(old, 1, 0, 0).unionByName(tag(cur, 0, 1, 0)).unionByName(tag(new, 0, 0, 1))
+    def tag(df, side):
+        copies = F.col("copies") if "copies" in df.columns else F.lit(1)
+        return df.select(*group, "id", "value", *[(copies if s == side else F.lit(0)).alias(s) for s in "ocn"])
+    return tag(old, "o").unionByName(tag(cur, "c")).unionByName(tag(new, "n"))
 
 
 def audit_counts(old: DataFrame, cur: DataFrame, new: DataFrame,
                  group: Sequence[str] = ()) -> DataFrame:
-    """All seven audit counts, one row per ``group`` value (one row when ungrouped)."""
+    """All seven audit counts, one row per ``group`` value (one row when ungrouped).
+
+    An input with a column ``copies`` has each row that many times.
+    """
     group = list(group)
     pairs = (_tagged(old, cur, new, group)
              .groupBy(*group, "id", "value")

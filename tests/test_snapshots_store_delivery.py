@@ -43,6 +43,21 @@ def test_merge_multiplies_duplicates(spark):
     assert got == sorted([("a", "1")] * 3 + [("a", "2")] * 3)
 
 
+def test_audit_of_ids_that_repeat_on_every_date(spark, tmp_path):
+    days = [f"daily/2024-01-{d:02d}" for d in range(1, 13)]
+    rows = [(f"/w/{layer}/00/part-0.gz", f"{i},{v}") for layer in ["snowball/2023-12-25", *days]
+            for i, v in [("twin", k) for k in range(50)] + [(layer, 1)]]
+    spark.createDataFrame(rows, "file_path string, line string").write.parquet(f"{tmp_path}/snapshot_lines.parquet")
+    found = plan_snapshots.audit_all_dates(spark, str(tmp_path)).orderBy("snapshot_date").collect()
+    assert [tuple(r)[1:] for r in found] == [(0, 0, 0, 0, 1, 0, 0)] * 12  # the twins alone have 50^13 rows in the end
+
+
+def test_rows_are_repeated_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sn, "COPIES_AT_A_TIME", 3)
+    counted = spark.createDataFrame([("a", 7.0), ("b", 1.0), ("c", 3.0)], "id string, copies double")
+    assert sorted(r.id for r in sn.repeat_rows(counted).collect()) == list("aaaaaaabccc")
+
+
 def test_line_parsing_and_rejects(spark):
     lines = spark.createDataFrame(
         [("/w/acct_attr/daily/2024-01-01/00/part-0.gz", x) for x in ["a,b,c", "a,,c", ",v", "a", "a,", "", " s,t"]],
