@@ -40,6 +40,15 @@ def test_the_delivery_job_can_run_twice(spark, sf001, scratch):
     assert rows(other.read_batches(spark, scratch, "batch_counts", delivery.COUNTS_DDL).select(*counted.columns)) == rows(counted)
 
 
+def test_the_delivery_log_has_a_folder_per_range_of_batches(spark, scratch):
+    probe = spark.range(5000).selectExpr("concat(id, ':7') msg_value", "0 kafka_partition", "id kafka_offset", "id batch_id")
+    other.write_batches(probe, scratch)
+    other.write_batches(probe.where("batch_id in (3, 4999)"), scratch)
+    log = other.read_batches(spark, scratch, "delivery", delivery.DELIVERY_DDL)
+    assert log.count() == log.select("batch_id").distinct().count() == 5000
+    assert len([name for name in os.listdir(f"{scratch}/delivery") if "=" in name]) == 3
+
+
 def test_consumed_signups_are_deleted_from_the_store(spark, sf001, scratch):
     out = f"{scratch}/run"
     accounts.signup_login_matcher(spark, sf001, out)
