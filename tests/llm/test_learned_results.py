@@ -101,6 +101,46 @@ def test_paraphrases_without_common_runs_are_found(spark):
     assert found <= {(i, i) for i in range(60)} and len(found) >= 54
 
 
+def least_edits(item: list[str], text: list[str]) -> int:
+    """The least number of edits between an item and a passage of a text, by the whole table of distances."""
+    row, best = list(range(len(item) + 1)), len(item)
+    for word in text:
+        new = [0]
+        for k, wanted in enumerate(item, 1):
+            new.append(min(row[k] + 1, new[-1] + 1, row[k - 1] + (word != wanted)))
+        row, best = new, min(best, new[-1])
+    return best
+
+
+def test_leaks_are_those_of_few_edits(spark, tmp_path):
+    """Made-up items of 8 to 200 words, edited at random places, against a count over all pairs."""
+    import random
+
+    r = random.Random(4)
+    items = [(i, " ".join(prose(2000 + i, n).split())) for i, n in enumerate([7, 8, 9, 10, 14, 15, 20, 25, 53, 54, 70, 200])]
+    docs = [(0, None), (1, ""), (2, "\u2014".join(items[6][1].upper().split())), (3, items[0][1])]
+    for i, text in items[1:]:
+        for extra in (-1, 0, 1):
+            words = text.split()
+            for k in r.sample(range(len(words)), len(words) // 5 + extra):
+                words[k] = r.choice(["", "other", words[k] + " more"])
+            docs.append((len(docs), f"{prose(i, r.randrange(150))} {' '.join(words)}, {prose(50 + i, 90)}"))
+    for name, rows in (("documents", docs), ("benchmark", items)):
+        spark.createDataFrame(rows, f"{'doc_id' if name == 'documents' else 'item_id'} long, text string").write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = set()
+    for d, text in docs:
+        words = (text or "").lower().replace("\u2014", " ").replace(",", " ").split()
+        for i, item in items[1:]:
+            edits = least_edits(item.split(), words)
+            if 5 * edits <= len(item.split()):
+                expected.add((d, i, edits))
+    found = queries.leaked_benchmark_items(spark, str(tmp_path), out=f"{tmp_path}/clean")
+    assert found.columns == ["doc_id", "item_id", "edits"]
+    assert sorted(map(tuple, found.collect())) == sorted(expected) and len(expected) > 22
+    clean = {r.doc_id for r in spark.read.parquet(f"{tmp_path}/clean").collect()}
+    assert clean == {d for d, _ in docs} - {d for d, _, _ in expected}
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_defined_results_for_odd_and_empty_tables(spark, rows):
     import os
