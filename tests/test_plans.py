@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.operators.payloads import clear_payload_fields
 from ledgerline.plans import accounts as A
 from ledgerline.plans import messages as M
 from ledgerline.plans import other as O
@@ -50,3 +51,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(family), IsNotNull(row_key), EqualTo(family,event_record)" in text
     raw = plan_text(M.message_name_counts(spark, sf001))
     assert "ReadSchema: struct<msg_value:string>" in raw
+
+
+def test_clearing_opens_each_object_on_a_path_once(spark, sf001):
+    paths = [f"part{i}.field" for i in range(4)]
+    parsed = O._decoded(spark, sf001)
+    opened = plan_text(clear_payload_fields(parsed, paths)).count("MapType(StringType,VariantType")
+    assert opened == 1 + len(paths)
