@@ -58,3 +58,8 @@ def test_clearing_opens_each_object_on_a_path_once(spark, sf001):
     parsed = O._decoded(spark, sf001)
     opened = plan_text(clear_payload_fields(parsed, paths)).count("MapType(StringType,VariantType")
     assert opened == 1 + len(paths)
+
+
+def test_payloads_are_flattened_in_one_step(spark, sf001):
+    steps = [line for line in plan_text(O.flatten_payloads(spark, sf001)).splitlines() if "Generate inline" in line]
+    assert len(steps) == 2  # the parsed payload and its leaves
