@@ -5,28 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.once import with_columns_once
-from ..functions.payload import nesting_depth
+from ..functions.payload import LEVELS_A_PLAN, deepest_nesting, leaves, top_fields
 
-# Nesting levels that one query plan takes apart before the rows are checkpointed.
-LEVELS_A_PLAN = 12
 
+def _field_path(path: Column, key: Column) -> Column:
+    return F.concat(path, F.lit("."), key)
 
-def json_type(v: Column) -> Column:
-    """object, array, string, number, boolean or null."""
-    kind = F.schema_of_variant(v)
-    return (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
-            .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").otherwise("number"))
 
+def _item_path(path: Column, i: Column) -> Column:
+    return F.concat(path, F.lit("[]"))
 
-def _held(value: Column) -> Column:
-    """The values that an object or a list holds, with their paths; a scalar holds none."""
-    inside = lambda name: F.when(value["path"].isNull(), name).otherwise(F.concat(value["path"], F.lit("."), name))
-    fields = F.transform(F.map_entries(F.try_variant_get(value["v"], "$", "map<string,variant>")),
-                         lambda e: F.struct(inside(e["key"]).alias("path"), json_type(e["value"]).alias("json_type"), e["value"].alias("v")))
-    items = F.transform(F.try_variant_get(value["v"], "$", "array<variant>"),
-                        lambda x: F.struct(F.concat(value["path"], F.lit("[]")).alias("path"), json_type(x).alias("json_type"), x.alias("v")))
-    return F.when(value["json_type"] == "object", fields).otherwise(items)
+
+def _opened(path: Column, v: Column) -> Column:
+    """A value with its path and with what it holds: ``fields`` of an object, ``items`` of a list."""
+    return F.struct(path.alias("path"), v.alias("v"), F.try_variant_get(v, "$", "map<string,variant>").alias("fields"),
+                    F.try_variant_get(v, "$", "array<variant>").alias("items"))
+
+
+def json_type(value: Column) -> Column:
+    """object, array, string, number, boolean or null: the type of an opened value."""
+    kind = F.schema_of_variant(value["v"])
+    return (F.when(value["fields"].isNotNull(), "object").when(value["items"].isNotNull(), "array")
+            .when(F.is_variant_null(value["v"]), "null").when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean").otherwise("number"))
+
+
+def _names(value: Column, levels: int) -> Column:
+    """Type and path, as one text, of an opened value and of all it holds, ``levels`` levels in all."""
+    itself = F.array(F.concat(json_type(value), F.lit(" "), value["path"]))
+    if levels == 1:
+        return itself
+    inside = F.coalesce(
+        F.transform(F.map_entries(value["fields"]), lambda e: _opened(_field_path(value["path"], e["key"]), e["value"])),
+        F.transform(value["items"], lambda v, i: _opened(_item_path(value["path"], i), v)))
+    # nothing inside a scalar: the list of names is its own alone
+    return F.coalesce(F.flatten(F.array(itself, F.flatten(F.transform(inside, lambda x: _names(x, levels - 1))))), itself)
 
 
 def payload_field_catalog(payloads: DataFrame) -> DataFrame:
@@ -36,20 +49,19 @@ def payload_field_catalog(payloads: DataFrame) -> DataFrame:
     taken apart within its own row and gives every path and type once, so a long list costs no more rows
     than a short one, and only counts are shuffled.
     """
-    depth = payloads.agg(F.max(nesting_depth(F.col("payload_json")))).first()[0] or 0
-    whole = F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("json_type"), F.col("payload_v").alias("v"))
-    name_only = lambda e: F.struct(e["path"].alias("path"), e["json_type"].alias("json_type"))
-    # the payload itself, without a path, stands for the number of payloads of its name
-    itself = F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("json_type"))
-    rows = payloads.select("message_name", "published_s", F.array(itself).alias("found"), F.array(whole).alias("level"))
-    for done in range(depth):
-        if done and done % LEVELS_A_PLAN == 0:
-            rows = rows.checkpoint()
-        nested = F.filter("level", lambda e: e["json_type"].isin("object", "array"))
-        rows = with_columns_once(rows.withColumnRenamed("found", "above"), {"next": F.flatten(F.transform(nested, _held))}).select(
-            "message_name", "published_s", F.array_union("above", F.transform("next", name_only)).alias("found"), F.col("next").alias("level"))
-    counts = (rows.select("message_name", "published_s", F.inline("found")).groupBy("message_name", "path", "json_type")
+    depth = deepest_nesting(payloads)
+    # an empty name, for the payload itself, stands for the number of payloads of its message name
+    rows = payloads.select("message_name", "published_s", F.array(F.lit("")).alias("found"), top_fields(F.col("payload_v")).alias("level"))
+    names = F.flatten(F.transform(F.transform("level", lambda x: _opened(x["path"], x["v"])), lambda x: _names(x, LEVELS_A_PLAN)))
+    found = F.array_union("found", names)
+    for _ in range(LEVELS_A_PLAN, depth, LEVELS_A_PLAN):
+        deeper = F.flatten(F.transform("level", lambda x: leaves(x, _field_path, _item_path)))
+        rows = rows.select("message_name", "published_s", found.alias("found"), deeper.alias("level")).checkpoint()
+    # exploded where it is computed: a filter on a column of its own would walk every payload twice
+    counts = (rows.select("message_name", "published_s", F.explode(found).alias("name")).groupBy("message_name", "name")
               .agg(F.count("*").alias("n_messages"), F.min("published_s").alias("first_s"), F.max("published_s").alias("last_s")))
-    of_name = F.max(F.when(F.col("path").isNull(), F.col("n_messages"))).over(Window.partitionBy("message_name"))
-    return (counts.withColumn("n_of_name", of_name).where(F.col("path").isNotNull())
-            .select("message_name", "path", "json_type", "n_messages", "n_of_name", "first_s", "last_s"))
+    of_name = F.max(F.when(F.col("name") == "", F.col("n_messages"))).over(Window.partitionBy("message_name"))
+    kind = F.substring_index("name", " ", 1)
+    return (counts.withColumn("n_of_name", of_name).where(F.col("name") != "")
+            .select("message_name", F.substring(F.col("name"), F.length(kind) + 2, F.length("name")).alias("path"), kind.alias("json_type"),
+                    "n_messages", "n_of_name", "first_s", "last_s"))

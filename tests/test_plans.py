@@ -63,3 +63,8 @@ def test_clearing_opens_each_object_on_a_path_once(spark, sf001):
 def test_payloads_are_flattened_in_one_step(spark, sf001):
     steps = [line for line in plan_text(O.flatten_payloads(spark, sf001)).splitlines() if "Generate inline" in line]
     assert len(steps) == 2  # the parsed payload and its leaves
+
+
+def test_field_catalog_walks_each_payload_in_one_step(spark, sf001):
+    steps = [line for line in plan_text(Q.payload_field_catalog(spark, sf001)).splitlines() if "Generate " in line]
+    assert len(steps) == 3  # the parsed payload, its time and its fields
