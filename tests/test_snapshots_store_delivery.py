@@ -94,6 +94,13 @@ def test_backfill_equals_repeated_merge(spark, data_root):
     assert got == sorted(want)
 
 
+def test_rows_repeat_as_often_as_told_without_holding_their_copies(spark):
+    counted = spark.createDataFrame([("none", 0.0), ("once", 1.0), ("often", 200_001.0)], "id string, copies double")
+    assert {r.id: r["count"] for r in sn.repeat_rows(counted).groupBy("id").count().collect()} == {"once": 1, "often": 200_001}
+    endless = spark.createDataFrame([("endless", 4e16)], "id string, copies double")
+    assert [r.id for r in sn.repeat_rows(endless).limit(100_000).collect()] == ["endless"] * 100_000
+
+
 def test_write_snapshot_gzip_and_refuse_existing(spark, scratch):
     rows = pairs(spark, [("acc_2", "x"), ("acc_10", "y")])
     folder = sn.folder_for(scratch, dt.date(2024, 1, 1))
